@@ -9,14 +9,17 @@ folder of the cluster's checkpoint directory and return the table read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulsegrid.operators import quality
+from pulsegrid.functions.columns import to_day
+from pulsegrid.operators import cost, quality, reports, tiering
 from pulsegrid.plans.replay import History
 from pulsegrid.session import prepare
-from pulsegrid.sources.landing import read_table, stage_readings
+from pulsegrid.sources.landing import latest_snapshot, read_table, stage_readings
 
 
 class Sources:
@@ -94,3 +97,226 @@ def publish_daily_user_metrics(spark: SparkSession, root: str) -> DataFrame:
 def publish_device_health(spark: SparkSession, root: str) -> DataFrame:
     """Gold device health grid after all gated daily runs."""
     return Sources(spark, root).history.device_health
+
+
+# ---------------------------------------------------------------- reports over silver and gold
+
+def _silver(spark: SparkSession, root: str) -> DataFrame:
+    return Sources(spark, root).history.silver_readings
+
+
+def device_week_summary(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Average heart rate and total steps per device; default range: the last 7 event days."""
+    silver = _silver(spark, root)
+    first, last = reports.day_range(silver, first, last, default_days=7)
+    return reports.device_week_summary(silver, first, last)
+
+
+def device_daily_trend(spark: SparkSession, root: str, device_id: str = "D000000001",
+                       first=None, last=None) -> DataFrame:
+    """One device's average heart rate per day; default range: the last 30 event days."""
+    silver = _silver(spark, root)
+    first, last = reports.day_range(silver, first, last, default_days=30)
+    return reports.device_daily_trend(silver, device_id, first, last)
+
+
+def device_month_summary(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Per-device month summary; default range: the calendar month of the latest event day."""
+    silver = _silver(spark, root)
+    if first is None or last is None:
+        latest = reports.last_event_day(silver)
+        if latest is not None:
+            month_first, month_last = reports.month_of(latest)
+            first = first or month_first
+            last = last or month_last
+    return reports.device_month_summary(silver, first, last)
+
+
+def count_readings(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Silver readings in an inclusive event-day range (default: all)."""
+    return reports.count_readings(_silver(spark, root), first, last)
+
+
+def _latest(df: DataFrame) -> DataFrame:
+    return latest_snapshot(df)
+
+
+def city_activity(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Average steps and sleep per city and day from gold; default: the last 30 metric dates."""
+    src = Sources(spark, root)
+    metrics = src.history.user_metrics
+    if first is None or last is None:
+        latest = metrics.agg(F.max("metric_date")).first()[0]
+        if latest is not None:
+            last = last or latest
+            first = first or (to_day(last) - dt.timedelta(days=29))
+    return reports.city_activity(metrics, _latest(src.users), first, last)
+
+
+def city_activity_from_silver(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """The city report recomputed from silver readings and sessions; default: the last 30 event days."""
+    src = Sources(spark, root)
+    silver = src.history.silver_readings
+    first, last = reports.day_range(silver, first, last, default_days=30)
+    return reports.city_activity_from_silver(silver, src.history.silver_sessions, _latest(src.devices),
+                                             _latest(src.users), first, last)
+
+
+def population_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Population averages per day and per age band from gold user metrics."""
+    src = Sources(spark, root)
+    return reports.population_trends(src.history.user_metrics, _latest(src.users))
+
+
+def user_activity_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day rolling averages of steps and sleep per user from gold user metrics."""
+    return reports.user_activity_rolling_7d(Sources(spark, root).history.user_metrics)
+
+
+def fleet_health(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness and battery by model, firmware and day from gold device health."""
+    return reports.fleet_health(Sources(spark, root).history.device_health)
+
+
+def firmware_rollout_health(spark: SparkSession, root: str) -> DataFrame:
+    """Daily completeness and signal share per firmware version."""
+    src = Sources(spark, root)
+    return reports.firmware_rollout_health(src.history.silver_readings, src.devices)
+
+
+def device_silent_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of whole days in which an activated device sent no valid reading."""
+    src = Sources(spark, root)
+    return reports.device_silent_spans(src.history.silver_readings, _latest(src.devices))
+
+
+def reading_gaps_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Largest gap between consecutive silver readings per device and day."""
+    return reports.reading_gaps_daily(_silver(spark, root))
+
+
+def heart_rate_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate heart-rate percentiles per model and day."""
+    src = Sources(spark, root)
+    return reports.heart_rate_percentiles(src.history.silver_readings, _latest(src.devices))
+
+
+def approx_active_devices_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reporting devices and users per event day."""
+    src = Sources(spark, root)
+    return reports.approx_active_devices_daily(src.history.silver_readings, _latest(src.devices))
+
+
+def session_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Session counts and durations per type and start day from silver sessions."""
+    return reports.session_duration_stats(Sources(spark, root).history.silver_sessions)
+
+
+def quarantine_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined readings per arrival day and reason."""
+    return reports.quarantine_by_reason(Sources(spark, root).history.quarantine)
+
+
+def quality_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Status counts and failure rates of each quality check over time."""
+    return reports.quality_trends(Sources(spark, root).history.quality)
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Landing rows per arrival day and lateness in days."""
+    return reports.late_arrival_profile(stage_readings(Sources(spark, root).readings))
+
+
+def duplicate_readings_report(spark: SparkSession, root: str) -> DataFrame:
+    """Landing reading keys sent more than once."""
+    return reports.duplicate_readings_report(stage_readings(Sources(spark, root).readings))
+
+
+def hot_device_load(spark: SparkSession, root: str) -> DataFrame:
+    """Share of landing rows per device within each arrival day."""
+    return reports.hot_device_load(stage_readings(Sources(spark, root).readings))
+
+
+def battery_drain_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Typical battery drain per hour by model and session type, from silver."""
+    src = Sources(spark, root)
+    return reports.battery_drain_by_model(src.history.silver_readings, src.history.silver_sessions,
+                                          _latest(src.devices))
+
+
+# ---------------------------------------------------------------- cost
+
+def _cost(src: "Sources") -> DataFrame:
+    return cost.cost_daily(src.jobs, src.table_partitions)
+
+
+def build_cost_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily cost rows for every creation day of the job log."""
+    return _cost(Sources(spark, root))
+
+
+def cost_coverage_check(spark: SparkSession, root: str) -> DataFrame:
+    """Expected daily cost rows that are missing."""
+    return cost.cost_coverage(_cost(Sources(spark, root)))
+
+
+def cost_month_to_date(spark: SparkSession, root: str, budget_usd: float = 10.0) -> DataFrame:
+    """Running monthly spend per day against a budget."""
+    return cost.cost_month_to_date(_cost(Sources(spark, root)), budget_usd)
+
+
+def cost_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Billed bytes per origin and active bytes per layer per day."""
+    return cost.cost_trends(_cost(Sources(spark, root)))
+
+
+def cost_by_origin(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Month-to-date query cost by day and origin (default as-of: the latest creation day)."""
+    src = Sources(spark, root)
+    if as_of is None:
+        as_of = src.jobs.agg(F.max(F.to_date("creation_time"))).first()[0]
+    return cost.cost_by_origin(src.jobs, to_day(as_of))
+
+
+def top_costly_queries(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The most expensive finished queries per month."""
+    return cost.top_costly_queries(Sources(spark, root).jobs, k)
+
+
+def failed_jobs_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Failed finished jobs per day, type and reason."""
+    return cost.failed_jobs_by_reason(Sources(spark, root).jobs)
+
+
+def storage_growth_by_table(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes per table and inventory day with the change since the previous one."""
+    return cost.storage_growth_by_table(Sources(spark, root).table_partitions)
+
+
+def storage_price_scenarios(spark: SparkSession, root: str, inventory_date=None, growth: float = 1.0,
+                            monthly_reads: float = 0.0) -> DataFrame:
+    """Each table of one inventory day repriced under every storage class."""
+    src = Sources(spark, root)
+    if inventory_date is None:
+        inventory_date = src.table_partitions.agg(F.max("inventory_date")).first()[0]
+    return cost.storage_price_scenarios(src.table_partitions, src.storage_prices, to_day(inventory_date),
+                                        growth, monthly_reads)
+
+
+# ---------------------------------------------------------------- retention
+
+def archive_plan(spark: SparkSession, root: str, run_date=None, after_days: int = 90,
+                 chunk_days: int = 7) -> DataFrame:
+    """Hot event days due for archiving, per project, in chunks (default run date: latest inventory)."""
+    src = Sources(spark, root)
+    if run_date is None:
+        run_date = src.table_partitions.agg(F.max("inventory_date")).first()[0]
+    return tiering.archive_plan(src.table_partitions, to_day(run_date), after_days, chunk_days)
+
+
+def orphan_file_report(spark: SparkSession, root: str, now=None, min_age_seconds: int = 3600) -> DataFrame:
+    """Unreferenced cold-tier data files at least an hour old (default now: the latest listing time)."""
+    src = Sources(spark, root)
+    if now is None:
+        now = src.cold_objects.agg(F.max("modified_at")).first()[0]
+    return tiering.orphan_files(src.cold_objects, src.cold_manifest, now, min_age_seconds)
