@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import to_day
-from pulsegrid.operators import cost, quality, reports, tiering
+from pulsegrid.operators import cost, dimensions, expect, faults, quality, reports, schema, tiering
+from pulsegrid.plans import archive, pipeline
 from pulsegrid.plans.replay import History
-from pulsegrid.session import prepare
+from pulsegrid.session import prepare, scratch_path
 from pulsegrid.sources.landing import latest_snapshot, read_table, stage_readings
+from pulsegrid.sources.tables import read_or_none, replace_table, write_clustered
 
 
 class Sources:
@@ -320,3 +322,181 @@ def orphan_file_report(spark: SparkSession, root: str, now=None, min_age_seconds
     if now is None:
         now = src.cold_objects.agg(F.max("modified_at")).first()[0]
     return tiering.orphan_files(src.cold_objects, src.cold_manifest, now, min_age_seconds)
+
+
+# ---------------------------------------------------------------- dimensions and expectations
+
+def device_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Device attribute changes between consecutive catalog snapshots."""
+    return dimensions.device_catalog_changes(Sources(spark, root).devices)
+
+
+def user_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity history of users from their daily snapshots."""
+    return dimensions.user_history(Sources(spark, root).users)
+
+
+def _window_days(history: History, run_date):
+    day = to_day(run_date)
+    return day - dt.timedelta(days=history.lookback_days), day
+
+
+def silver_expectations(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Silver assertions over the run's window (default: the latest arrival day); dimensions whole."""
+    src = Sources(spark, root)
+    history = src.history
+    if run_date is None:
+        run_date = src.readings.agg(F.max("batch_date")).first()[0]
+    first, last = _window_days(history, run_date)
+    readings = history.silver_readings.where(F.to_date("ts").between(F.lit(first), F.lit(last)))
+    sessions = history.silver_sessions.where(F.to_date("start_ts").between(F.lit(first), F.lit(last)))
+    devices = dimensions.conform_devices(latest_snapshot(src.devices, run_date))
+    users = dimensions.conform_users(latest_snapshot(src.users, run_date))
+    return expect.silver_expectations(readings, sessions, devices, users)
+
+
+def gold_expectations(spark: SparkSession, root: str) -> DataFrame:
+    """Gold assertions over the gold tables after all daily runs."""
+    src = Sources(spark, root)
+    history = src.history
+    users = dimensions.conform_users(latest_snapshot(src.users))
+    return expect.gold_expectations(history.user_metrics, history.device_health, history.quality,
+                                    cost.cost_daily(src.jobs, src.table_partitions), users)
+
+
+# ---------------------------------------------------------------- fault injection
+
+def inject_row_faults(spark: SparkSession, root: str, rate: float = 0.02, seed: int = 42) -> DataFrame:
+    """Landing readings with four seeded fault kinds injected and marked."""
+    return faults.inject_row_faults(stage_readings(Sources(spark, root).readings), rate, seed)
+
+
+def delay_rows(spark: SparkSession, root: str, rate: float = 0.02, seed: int = 42, days: int = 3) -> DataFrame:
+    """Landing readings with the afternoon of some device-days moved to a later batch."""
+    return faults.delay_rows(stage_readings(Sources(spark, root).readings), rate, seed, days)
+
+
+def drop_entity_spans(spark: SparkSession, root: str, rate: float = 0.02, seed: int = 42) -> DataFrame:
+    """Landing readings with some devices silenced for two to five days."""
+    return faults.drop_entity_spans(stage_readings(Sources(spark, root).readings), rate, seed)
+
+
+# ---------------------------------------------------------------- jobs that maintain tables
+
+def _landing(src: Sources) -> pipeline.Landing:
+    return pipeline.Landing(src.readings, src.sessions, src.devices, src.users, src.jobs, src.table_partitions)
+
+
+def _lake(spark: SparkSession, name: str) -> pipeline.Lakehouse:
+    return pipeline.Lakehouse(spark, scratch_path(spark, name))
+
+
+def load_dimensions(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Replace silver users and devices with the last snapshot on or before the run date; returns devices."""
+    src = Sources(spark, root)
+    if run_date is None:
+        run_date = src.devices.agg(F.max("snapshot_date")).first()[0]
+    lake = _lake(spark, "dimensions")
+    devices, _users = pipeline.load_dimensions(lake, _landing(src), run_date)
+    return devices
+
+
+def _seed_lake(spark: SparkSession, src: Sources, lake: pipeline.Lakehouse, before) -> None:
+    """Write the state of every table after the daily runs of all arrival days before ``before``."""
+    day = to_day(before)
+    readings = src.readings.where(F.col("batch_date") < F.lit(day))
+    sessions = src.sessions.where(F.col("batch_date") < F.lit(day))
+    history = History(readings, sessions, src.devices)
+    tables = {
+        "silver_readings": (history.silver_readings.withColumn("event_date", F.to_date("ts")), "event_date"),
+        "silver_readings_quarantine": (history.quarantine, "batch_date"),
+        "silver_sessions": (history.silver_sessions.withColumn("start_date", F.to_date("start_ts")), "start_date"),
+        "gold_data_quality_daily": (history.quality, "batch_date"),
+        "gold_daily_user_metrics": (history.user_metrics, "metric_date"),
+        "gold_device_health": (history.device_health, "metric_date"),
+    }
+    for name, (df, part) in tables.items():
+        replace_table(df, lake.path(name), part)
+    replace_table(history.schema_events, lake.path("schema_events"))
+    present = []
+    for table_name, landing in (("readings", readings), ("sessions", sessions)):
+        cols = [c for c in landing.columns if c != "batch_date"]
+        counts = landing.agg(*[F.count(F.col(c)).alias(c) for c in cols]).first()
+        types = {f.name: schema.type_name(f.dataType) for f in landing.schema.fields}
+        present += [(table_name, c, types[c], None) for c in cols if counts[c] > 0]
+    replace_table(spark.createDataFrame(present, "table_name string, column_name string, column_type string, "
+                                                 "first_batch date"), lake.path("landing_columns"))
+
+
+def run_day(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """One daily run for ``run_date`` (default: the latest arrival day) on top of all earlier runs.
+
+    The state after the earlier arrival days is written by the set-based
+    replay, then the day runs incrementally; returns its eight quality rows.
+    """
+    src = Sources(spark, root)
+    if run_date is None:
+        run_date = src.readings.agg(F.max("batch_date")).first()[0]
+    lake = _lake(spark, "run-day")
+    _seed_lake(spark, src, lake, run_date)
+    try:
+        return pipeline.run_day(spark, _landing(src), lake, run_date)
+    except pipeline.QualityGateError:
+        return lake.read("gold_data_quality_daily").where(F.col("batch_date") == F.lit(to_day(run_date)))
+
+
+def backfill_range(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Rebuild every table from a range of arrival days loaded as one batch (default: all of them)."""
+    src = Sources(spark, root)
+    if start is None or end is None:
+        bounds = src.readings.agg(F.min("batch_date"), F.max("batch_date")).first()
+        start = start or bounds[0]
+        end = end or bounds[1]
+    lake = _lake(spark, "backfill")
+    return pipeline.backfill(spark, _landing(src), lake, start, end)
+
+
+def retract_batch(spark: SparkSession, root: str, batch_date=None) -> DataFrame:
+    """Silver readings without one arrival batch's rows (default: the latest batch holding silver rows)."""
+    src = Sources(spark, root)
+    silver = src.history.silver_readings
+    if batch_date is None:
+        batch_date = silver.agg(F.max("batch_date")).first()[0]
+    lake = _lake(spark, "retract")
+    replace_table(silver.withColumn("event_date", F.to_date("ts")), lake.path("silver_readings"), "event_date")
+    return pipeline.retract_batch(spark, lake, batch_date).drop("loaded_at")
+
+
+def _archived_lake(spark: SparkSession, src: Sources, run_date):
+    lake = _lake(spark, "archive")
+    silver = src.history.silver_readings.withColumn("event_date", F.to_date("ts"))
+    write_clustered(silver, lake.path("silver_readings"), "event_date", ["device_id", "ts"])
+    archive.run_archive(spark, lake.path("silver_readings"), lake.path("cold_readings"), run_date)
+    return lake
+
+
+def archive_cold_tier(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Archive silver days older than 90 days before the run date (default: the latest arrival day); returns cold."""
+    src = Sources(spark, root)
+    if run_date is None:
+        run_date = src.readings.agg(F.max("batch_date")).first()[0]
+    lake = _archived_lake(spark, src, run_date)
+    cold = read_or_none(spark, lake.path("cold_readings"))
+    if cold is None:
+        return spark.createDataFrame([], archive.COLD_SCHEMA)
+    return cold.select(*[f.name for f in archive.COLD_SCHEMA.fields])
+
+
+def read_hot_and_cold(spark: SparkSession, root: str, first=None, last=None, columns=None,
+                      run_date=None) -> DataFrame:
+    """Readings of a day range served from both tiers after an archive run (default: every event day)."""
+    src = Sources(spark, root)
+    if run_date is None:
+        run_date = src.readings.agg(F.max("batch_date")).first()[0]
+    if first is None or last is None:
+        bounds = src.history.silver_readings.agg(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
+        first = first or bounds[0]
+        last = last or bounds[1]
+    lake = _archived_lake(spark, src, run_date)
+    return archive.read_hot_and_cold(spark, lake.path("silver_readings"), lake.path("cold_readings"),
+                                     first, last, columns)
