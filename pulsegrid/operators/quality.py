@@ -125,8 +125,8 @@ def data_quality_daily(checks: DataFrame, checked_at=None) -> DataFrame:
     ``fail`` when a blocking check's unrounded rate exceeds its threshold,
     ``warn`` when a warning has any failure, else ``pass``; a NULL rate passes.
     """
-    exceeded = F.col("rows_failed").cast("decimal(38,0)") > (
-        F.col("threshold").cast("decimal(20,10)") * F.col("rows_evaluated").cast("decimal(38,0)"))
+    # The unrounded rate as a correctly rounded double: exactly 5% equals the 0.05 threshold.
+    exceeded = (F.col("rows_failed").cast("double") / F.col("rows_evaluated").cast("double")) > F.col("threshold")
     status = (F.when((F.col("severity") == "blocking") & (F.col("rows_evaluated") > 0) & exceeded, F.lit("fail"))
               .when((F.col("severity") == "warning") & (F.col("rows_failed") > 0), F.lit("warn"))
               .otherwise(F.lit("pass")))

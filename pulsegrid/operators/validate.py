@@ -74,20 +74,31 @@ def catalog_by_run(devices: DataFrame, run_days: DataFrame) -> DataFrame:
 
 
 def classify_readings(batch: DataFrame, known_devices: DataFrame,
-                      lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+                      lookback_days: int = LOOKBACK_DAYS, day_map: DataFrame | None = None) -> DataFrame:
     """Add ``quarantine_reason`` to every landing row: the first failing rule, else NULL.
 
-    ``known_devices`` lists the catalog of each run as ``(run_date, device_id)``
-    (see :func:`catalog_by_run`); it is reduced to distinct pairs so a device
-    listed twice in a snapshot never multiplies readings. The existence test is
-    a left join on ``(device_id, batch_date)``.
+    Without ``day_map``, ``known_devices`` lists the catalog of each run as
+    ``(run_date, device_id)``. With ``day_map`` (``run_date -> snapshot_date``,
+    one row per day, see :func:`catalog_days`), ``known_devices`` is the device
+    snapshot table itself and each row first looks up its catalog day through
+    the broadcast day map, so no catalog is copied per run. Either way the
+    catalog is reduced to distinct pairs, so a device listed twice in a
+    snapshot never multiplies readings, and the existence test is a left join.
     """
-    known = (known_devices.select(F.col("run_date").alias("batch_date"), "device_id")
-             .where(F.col("device_id").isNotNull()).distinct()
-             .withColumn("_known_device", F.lit(True)))
-    joined = batch.join(known, ["batch_date", "device_id"], "left")
+    if day_map is None:
+        known = (known_devices.select(F.col("run_date").alias("_day"), "device_id")
+                 .where(F.col("device_id").isNotNull()).distinct()
+                 .withColumn("_known_device", F.lit(True)))
+        keyed = batch.withColumn("_day", F.col("batch_date"))
+    else:
+        known = (known_devices.select(F.col("snapshot_date").alias("_day"), "device_id")
+                 .where(F.col("device_id").isNotNull()).distinct()
+                 .withColumn("_known_device", F.lit(True)))
+        days = F.broadcast(day_map.select(F.col("run_date").alias("batch_date"), F.col("snapshot_date").alias("_day")))
+        keyed = batch.join(days, "batch_date", "left")
+    joined = keyed.join(known, ["_day", "device_id"], "left")
     rules = quarantine_rules(lookback_days)
-    classified = joined.withColumn("quarantine_reason", reason_column(rules)).drop("_known_device")
+    classified = joined.withColumn("quarantine_reason", reason_column(rules)).drop("_known_device", "_day")
     return classified.select(*batch.columns, "quarantine_reason")
 
 

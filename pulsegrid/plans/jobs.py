@@ -20,7 +20,8 @@ from pulsegrid.operators import cost, dimensions, expect, faults, quality, repor
 from pulsegrid.plans import archive, pipeline
 from pulsegrid.plans.replay import History
 from pulsegrid.session import prepare, scratch_path
-from pulsegrid.sources.landing import latest_snapshot, read_table, stage_readings
+from pulsegrid.sources.landing import latest_snapshot, read_table, stage_readings, write_landing
+from pulsegrid.streaming import ingest
 from pulsegrid.sources.tables import read_or_none, replace_table, write_clustered
 
 
@@ -500,3 +501,44 @@ def read_hot_and_cold(spark: SparkSession, root: str, first=None, last=None, col
     lake = _archived_lake(spark, src, run_date)
     return archive.read_hot_and_cold(spark, lake.path("silver_readings"), lake.path("cold_readings"),
                                      first, last, columns)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _landing_folders(spark: SparkSession, src: Sources) -> str:
+    """Lay the landing readings out as one folder per arrival day, the layout streams read."""
+    root = scratch_path(spark, "landing")
+    write_landing(stage_readings(src.readings).repartition("batch_date"), root, "readings")
+    return f"{root}/readings"
+
+
+def stream_readings_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver readings built by the streaming ingest over every landing day folder."""
+    src = Sources(spark, root)
+    landing_dir = _landing_folders(spark, src)
+    work = scratch_path(spark, "stream-silver")
+    query = ingest.start_silver_ingest(spark, landing_dir, src.devices, f"{work}/silver", f"{work}/quarantine",
+                                       f"{work}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/silver").select(*ingest.SILVER_STREAM_COLUMNS)
+
+
+def stream_device_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Per-device latest valid reading from the streaming status query."""
+    src = Sources(spark, root)
+    landing_dir = _landing_folders(spark, src)
+    work = scratch_path(spark, "stream-last-seen")
+    query = ingest.start_last_seen(spark, landing_dir, src.devices, f"{work}/status", f"{work}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/status")
+
+
+def stream_hourly_vitals(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly per-device vitals from the streaming ingest, rows up to three days late."""
+    src = Sources(spark, root)
+    landing_dir = _landing_folders(spark, src)
+    work = scratch_path(spark, "stream-hourly")
+    query = ingest.start_hourly_vitals(spark, landing_dir, src.devices, f"{work}/keyed", f"{work}/hourly",
+                                       f"{work}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/hourly").drop("event_date")

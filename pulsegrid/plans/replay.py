@@ -69,6 +69,11 @@ class History:
                 .unionByName(self.sessions.select(F.col("batch_date").alias("run_date"))))
         return days.distinct()
 
+    @cached_property
+    def catalog_days(self) -> DataFrame:
+        """Each run's catalog day (the last snapshot on or before it); one row per run."""
+        return validate.catalog_days(self.devices, self.run_days)
+
     @cached_property
     def catalog(self) -> DataFrame:
         """The device catalog rows of every run, keyed by ``run_date``."""
@@ -78,7 +83,8 @@ class History:
     # ------------------------------------------------------------ silver
     @cached_property
     def classified(self) -> DataFrame:
-        return validate.classify_readings(self.readings, self.catalog, self.lookback_days)
+        return validate.classify_readings(self.readings, self.devices, self.lookback_days,
+                                          day_map=self.catalog_days)
 
     @cached_property
     def versions(self) -> DataFrame:
