@@ -9,6 +9,8 @@ batches with the same plan.
 
 from __future__ import annotations
 
+import bisect
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,20 +53,30 @@ def reason_column(rules: list[tuple[str, Column]]) -> Column:
     return expr
 
 
+def distinct_days(df: DataFrame, column: str) -> list:
+    """The distinct non-NULL days of a date column, sorted (a list bounded by the calendar)."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
+
+
+def day_map(spark, snapshot_days, run_days) -> DataFrame:
+    """A small ``(run_date, snapshot_date)`` table: each run day's last snapshot day on or before it."""
+    snaps = sorted(snapshot_days)
+    rows = []
+    for day in sorted(set(run_days)):
+        at = bisect.bisect_right(snaps, day)
+        rows.append((day, snaps[at - 1] if at else None))
+    return spark.createDataFrame(rows, "run_date date, snapshot_date date")
+
+
 def catalog_days(devices: DataFrame, run_days: DataFrame) -> DataFrame:
     """Map each run day to the catalog day it uses: the last snapshot day on or before it.
 
-    ``run_days`` has one column ``run_date``. Both inputs are reduced to their
-    distinct days first (one row per calendar day, a size bounded by the
-    calendar), and a running maximum over the merged day list finds each run's
-    snapshot. Runs before the first snapshot get a NULL catalog day.
+    ``run_days`` has one column ``run_date``. Both sides are day lists (one
+    value per calendar day), so they are collected and matched on the driver
+    and come back as a small local table that later joins broadcast for free.
+    Runs before the first snapshot get a NULL catalog day.
     """
-    snaps = devices.select(F.col("snapshot_date").alias("day")).distinct().withColumn("_is_snap", F.lit(1))
-    runs = run_days.select(F.col("run_date").alias("day")).distinct().withColumn("_is_snap", F.lit(0))
-    days = snaps.unionByName(runs)
-    running = Window.orderBy(F.col("day"), F.col("_is_snap").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    mapped = days.withColumn("snapshot_date", F.max(F.when(F.col("_is_snap") == 1, F.col("day"))).over(running))
-    return mapped.where(F.col("_is_snap") == 0).select(F.col("day").alias("run_date"), "snapshot_date")
+    return day_map(devices.sparkSession, distinct_days(devices, "snapshot_date"), distinct_days(run_days, "run_date"))
 
 
 def catalog_by_run(devices: DataFrame, run_days: DataFrame) -> DataFrame:

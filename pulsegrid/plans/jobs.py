@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import to_day
-from pulsegrid.operators import cost, dimensions, expect, faults, quality, reports, schema, tiering
+from pulsegrid.operators import cost, dimensions, expect, faults, models, quality, reports, schema, tiering
 from pulsegrid.plans import archive, pipeline
 from pulsegrid.plans.replay import History
 from pulsegrid.session import prepare, scratch_path
@@ -542,3 +542,15 @@ def stream_hourly_vitals(spark: SparkSession, root: str) -> DataFrame:
                                        f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{work}/hourly").drop("event_date")
+
+
+# ---------------------------------------------------------------- models
+
+def user_activity_segments(spark: SparkSession, root: str, k: int = 4, seed: int = 42) -> DataFrame:
+    """Users clustered into activity segments from their gold daily metrics."""
+    return models.user_activity_segments(Sources(spark, root).history.user_metrics, k, seed)
+
+
+def dropout_risk_model(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Next-day silence risk per device, learned from the gold health grid."""
+    return models.dropout_risk_model(Sources(spark, root).history.device_health, seed=seed)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import EXPECTED_READINGS_PER_DAY, LOOKBACK_DAYS, event_day
 from pulsegrid.operators import metrics, quality, schema, validate
+from pulsegrid.session import ensure_checkpoint_dir
 from pulsegrid.sources.landing import stage_readings, stage_sessions
 
 SILVER_READINGS_COLUMNS = ("device_id", "ts", "heart_rate", "steps", "spo2", "battery", "skin_temp",
@@ -62,23 +63,30 @@ class History:
         self.expected_per_day = expected_per_day
 
     # ------------------------------------------------------------ runs and catalog
+    @cached_property
+    def run_day_list(self) -> list:
+        """Every arrival day of readings or sessions: one value per calendar day, collected once."""
+        return sorted(set(validate.distinct_days(self.readings, "batch_date"))
+                      | set(validate.distinct_days(self.sessions, "batch_date")))
+
     @cached_property
     def run_days(self) -> DataFrame:
-        """One row per arrival day of readings or sessions (``run_date``)."""
-        days = (self.readings.select(F.col("batch_date").alias("run_date"))
-                .unionByName(self.sessions.select(F.col("batch_date").alias("run_date"))))
-        return days.distinct()
+        """One row per arrival day of readings or sessions (``run_date``), as a small local table."""
+        spark = self.readings.sparkSession
+        return spark.createDataFrame([(d,) for d in self.run_day_list], "run_date date")
 
     @cached_property
     def catalog_days(self) -> DataFrame:
         """Each run's catalog day (the last snapshot on or before it); one row per run."""
-        return validate.catalog_days(self.devices, self.run_days)
+        return validate.day_map(self.readings.sparkSession, validate.distinct_days(self.devices, "snapshot_date"),
+                                self.run_day_list)
 
     @cached_property
     def catalog(self) -> DataFrame:
         """The device catalog rows of every run, keyed by ``run_date``."""
         cols = ["device_id", "user_id", "model", "firmware", "activated_on", "snapshot_date"]
-        return validate.catalog_by_run(self.devices.select(*cols), self.run_days)
+        mapping = F.broadcast(self.catalog_days)
+        return self.devices.select(*cols).join(mapping, "snapshot_date").drop("snapshot_date")
 
     # ------------------------------------------------------------ silver
     @cached_property
@@ -132,9 +140,30 @@ class History:
 
     @cached_property
     def passing_runs(self) -> DataFrame:
-        """Runs whose gate passes. A list of days, bounded by the calendar."""
-        failed = self.gate.select(F.col("batch_date").alias("run_date")).distinct()
-        return self.run_days.join(failed, "run_date", "left_anti")
+        """Runs whose gate passes, as a small local table.
+
+        The failed days are a day list; they are collected once so the gold
+        plans join a literal table instead of re-running the quality checks.
+        """
+        failed = set(validate.distinct_days(self.gate, "batch_date"))
+        spark = self.readings.sparkSession
+        return spark.createDataFrame([(d,) for d in self.run_day_list if d not in failed], "run_date date")
+
+    def materialize(self) -> "History":
+        """Checkpoint the classified batches and the per-device-day version statistics.
+
+        For jobs that write several tables from one history (a backfill, a
+        rebuild), the shared intermediates are written once to the cluster's
+        checkpoint directory instead of being recomputed per table; the
+        checkpoint also cuts the lineage, so a lost executor re-reads them
+        instead of recomputing from landing.
+        """
+        ensure_checkpoint_dir(self.readings.sparkSession)
+        self.classified = self.classified.checkpoint(eager=True)
+        self.versions = self.versions.checkpoint(eager=True)
+        self.version_stats = self.version_stats.checkpoint(eager=True)
+        self.session_versions = self.session_versions.checkpoint(eager=True)
+        return self
 
     # ------------------------------------------------------------ gold
     @cached_property
