@@ -236,3 +236,34 @@ def session_versions(candidates: DataFrame, lookback_days: int = LOOKBACK_DAYS)
 def current_sessions(versions: DataFrame) -> DataFrame:
     """Silver sessions after all runs."""
     return versions.where(F.col("valid_to").isNull()).drop("valid_to")
+
+
+# Earliest start of the window of a full refresh.
+FULL_REFRESH_START = "2000-01-01"
+
+
+def window_filter(df: DataFrame, ts_col: str, run_date, lookback_days: int = LOOKBACK_DAYS,
+                  full_refresh: bool = False, day_col: str | None = None) -> DataFrame:
+    """Rows of the run's window ``[run_date - lookback, run_date + 1)``; a full refresh starts in 2000.
+
+    When the table has a day partition column, the same bounds are applied to
+    it too, so the scan prunes partitions (a filter on the timestamp alone
+    prunes none).
+    """
+    start = F.lit(FULL_REFRESH_START).cast("date") if full_refresh else F.date_sub(as_col(run_date).cast("date"),
+                                                                                   lookback_days)
+    end = F.date_add(as_col(run_date).cast("date"), 1)
+    cond = (F.col(ts_col) >= start.cast("timestamp")) & (F.col(ts_col) < end.cast("timestamp"))
+    if day_col:
+        cond = cond & (F.col(day_col) >= start) & (F.col(day_col) < end)
+    return df.where(cond)
+
+
+def clean_sessions(batch: DataFrame, run_date=None, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Session rows of a batch with a session id and a start in the window, one per id, with ``duration_min``.
+
+    ``run_date`` stamps the batch when given; otherwise each row keeps its own ``batch_date``.
+    """
+    if run_date is not None:
+        batch = batch.withColumn("batch_date", as_col(run_date).cast("date"))
+    return session_candidates(batch, lookback_days)

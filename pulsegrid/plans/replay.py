@@ -111,7 +111,7 @@ class History:
     @cached_property
     def session_versions(self) -> DataFrame:
         candidates = validate.session_candidates(self.sessions, self.lookback_days)
-        return validate.session_versions(candidates, self.lookback_days)
+        return validate.session_versions(candidates, self.lookback_days).persist()
 
     @cached_property
     def silver_sessions(self) -> DataFrame:
@@ -124,13 +124,18 @@ class History:
         return schema.track_schema_changes(
             {"readings": self.landing_readings, "sessions": self.landing_sessions}, detected_at=self.loaded_at)
 
+    @cached_property
+    def key_counts(self) -> DataFrame:
+        """Rows per batch and key by outcome; cached because three aggregates read it."""
+        return quality.key_counts(self.classified).persist()
+
     @cached_property
     def batch_counts(self) -> DataFrame:
-        return quality.batch_counts(self.classified)
+        return quality.batch_counts(self.key_counts)
 
     @cached_property
     def quality(self) -> DataFrame:
-        silent = quality.silent_device_counts(self.classified, self.catalog)
+        silent = quality.silent_device_counts(self.key_counts, self.catalog)
         checks = quality.quality_checks(self.batch_counts, silent, self.schema_events, self.run_days)
         return quality.data_quality_daily(checks, checked_at=self.loaded_at)
 
@@ -161,14 +166,17 @@ class History:
         ensure_checkpoint_dir(self.readings.sparkSession)
         self.classified = self.classified.checkpoint(eager=True)
         self.versions = self.versions.checkpoint(eager=True)
-        self.version_stats = self.version_stats.checkpoint(eager=True)
         self.session_versions = self.session_versions.checkpoint(eager=True)
         return self
 
     # ------------------------------------------------------------ gold
     @cached_property
     def version_stats(self) -> DataFrame:
-        """Silver versions reduced per device, event day and lifetime ``[batch_date, valid_to)``."""
+        """Silver versions reduced per device, event day and lifetime ``[batch_date, valid_to)``.
+
+        About one row per device-day, so it is cached: the writer search and
+        the value lookup of both gold tables read it.
+        """
         return self.versions.groupBy(
             "device_id", event_day("ts").alias("metric_date"), "batch_date", "valid_to").agg(
             F.sum("steps").alias("steps"),
@@ -181,7 +189,7 @@ class History:
             F.count("battery").alias("battery_count"),
             F.min("battery").alias("battery_min"),
             F.max("ts").alias("last_reading_at"),
-        )
+        ).persist()
 
     @cached_property
     def device_day_first_batch(self) -> DataFrame:

@@ -105,3 +105,20 @@ def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: list[s
     merged.write.mode("overwrite").partitionBy(day_col).parquet(staged)
     write_clustered(spark.read.parquet(staged), path, day_col, cluster_by or keys)
     return touched
+
+
+def scan_days(table: DataFrame, first, last, columns: list[str] | None = None, day_col: str = "event_date") -> DataFrame:
+    """Read a mandatory inclusive day range of a day-partitioned table and the wanted columns that exist.
+
+    The bounds filter the partition column, so only those day folders are
+    scanned; wanted columns missing from the table (an older schema) are
+    skipped instead of failing.
+    """
+    if first is None or last is None:
+        raise ValueError("scan_days needs both day bounds")
+    first = first if isinstance(first, dt.date) else dt.date.fromisoformat(str(first))
+    last = last if isinstance(last, dt.date) else dt.date.fromisoformat(str(last))
+    scoped = table.where(F.col(day_col).between(F.lit(first), F.lit(last)))
+    if columns is None:
+        return scoped
+    return scoped.select(*[c for c in columns if c in table.columns])
