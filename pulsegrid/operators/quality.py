@@ -34,59 +34,62 @@ REASONS = ("null_key", "out_of_range", "orphan_device", "out_of_window")
 
 
 def key_counts(classified: DataFrame) -> DataFrame:
-    """Rows per ``(batch_date, device_id, ts)`` group, split by outcome and reason.
+    """Rows per ``(batch_date, device_id, ts)`` key with both parts set: all rows and valid rows.
 
     ``classified`` is the output of ``classify_readings`` over one or many
-    batches. This one grouped aggregate (with map-side partial aggregation)
-    feeds every per-batch count and the silent-device check. Groups with a
-    NULL key part are kept so that reason counts cover every row.
+    batches. This is the one aggregate that shuffles at key grain; the reason
+    counts and the silent-device check use much smaller aggregates.
     """
-    reason = F.col("quarantine_reason")
-    return classified.groupBy("batch_date", "device_id", "ts").agg(
+    keyed = classified.where(F.col("device_id").isNotNull() & F.col("ts").isNotNull())
+    return keyed.groupBy("batch_date", "device_id", "ts").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(reason.isNull()).alias("n_valid"),
-        F.count_if(reason.isNotNull()).alias("n_flagged"),
-        *[F.count_if(reason == F.lit(r)).alias(f"n_{r}") for r in REASONS],
+        F.count_if(F.col("quarantine_reason").isNull()).alias("n_valid"),
     )
 
 
-def batch_counts(keys: DataFrame) -> DataFrame:
+def batch_counts(classified: DataFrame) -> DataFrame:
     """Per arrival day: batch rows, rows per reason, duplicates, valid keys, late keys and invalid copies.
 
-    ``keys`` is :func:`key_counts`. Duplicates count rows with a full key
-    beyond the first of each key; valid and late rows are deduplicated keys.
+    Duplicates count rows with a full key beyond the first of each key; valid
+    and late rows are deduplicated keys; invalid copies are flagged rows whose
+    key occurs more than once in the batch.
     """
-    keyed = F.col("device_id").isNotNull() & F.col("ts").isNotNull()
-    valid = keyed & (F.col("n_valid") > 0)
-    out = keys.groupBy("batch_date").agg(
-        F.sum("n").alias("batch_rows"),
-        F.sum("n_flagged").alias("quarantined_rows"),
-        *[F.sum(f"n_{r}").alias(f"n_{r}") for r in REASONS],
-        F.sum(F.when(keyed, F.col("n")).otherwise(F.lit(0))).alias("keyed_rows"),
-        F.count_if(keyed).alias("distinct_keys"),
+    reason = F.col("quarantine_reason")
+    by_reason = classified.groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("batch_rows"),
+        F.count_if(reason.isNotNull()).alias("quarantined_rows"),
+        *[F.count_if(reason == F.lit(r)).alias(f"n_{r}") for r in REASONS],
+    )
+    valid = F.col("n_valid") > 0
+    by_key = key_counts(classified).groupBy("batch_date").agg(
+        F.sum("n").alias("keyed_rows"),
+        F.count(F.lit(1)).alias("distinct_keys"),
         F.count_if(valid).alias("valid_rows"),
         F.count_if(valid & (F.col("ts") < day_start("batch_date"))).alias("late_rows"),
-        F.sum(F.when(keyed & (F.col("n") > 1), F.col("n_flagged")).otherwise(F.lit(0))).alias("invalid_duplicates"),
+        F.sum(F.when(F.col("n") > 1, F.col("n") - F.col("n_valid")).otherwise(F.lit(0))).alias("invalid_duplicates"),
     )
+    out = by_reason.join(by_key, "batch_date", "left")
+    zero = F.lit(0).cast("long")
     return out.select(
         "batch_date",
-        *[F.col(c).cast("long").alias(c) for c in (
+        *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in (
             "batch_rows", "quarantined_rows", "n_null_key", "n_out_of_range", "n_orphan_device", "n_out_of_window",
             "keyed_rows", "distinct_keys", "valid_rows", "late_rows", "invalid_duplicates")],
     ).withColumn("duplicate_rows", F.col("keyed_rows") - F.col("distinct_keys"))
 
 
-def silent_device_counts(keys: DataFrame, catalog: DataFrame) -> DataFrame:
+def silent_device_counts(classified: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per run day: activated catalog devices, and those with no valid reading dated that day.
 
-    ``keys`` is :func:`key_counts`; ``catalog`` holds ``(run_date, device_id,
-    activated_on)`` rows of each run's catalog. A reading dated ``d`` can only
-    arrive in batch ``d`` or later, so silver as of run ``d`` holds such a
-    reading exactly when batch ``d`` has a valid row dated ``d``.
+    ``catalog`` holds ``(run_date, device_id, activated_on)`` rows of each
+    run's catalog. A reading dated ``d`` can only arrive in batch ``d`` or
+    later, so silver as of run ``d`` holds such a reading exactly when batch
+    ``d`` has a valid row dated ``d``. The devices heard per day come from a
+    partial aggregate at device-day grain.
     """
     active = (catalog.where(F.col("activated_on") <= F.col("run_date"))
               .select(F.col("run_date").alias("batch_date"), "device_id").distinct())
-    heard = (keys.where((F.col("n_valid") > 0) & (event_day("ts") == F.col("batch_date")))
+    heard = (classified.where(F.col("quarantine_reason").isNull() & (event_day("ts") == F.col("batch_date")))
              .select("batch_date", "device_id").distinct().withColumn("_heard", F.lit(True)))
     joined = active.join(heard, ["batch_date", "device_id"], "left")
     return joined.groupBy("batch_date").agg(
