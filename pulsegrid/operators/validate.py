@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.columns import (
     LOOKBACK_DAYS, MIN_STEPS, VALID_RANGES, as_col, in_window, whole_minutes,
 )
+from pulsegrid.session import ensure_checkpoint_dir
 
 # Quarantine rules in the order they are tried; a row gets the first that holds.
 RULE_ORDER = ("null_key", "out_of_window", "orphan_device", "out_of_range")
@@ -32,14 +33,14 @@ def _range_violation(column: str, low: int, high: int) -> Column:
 
 
 def quarantine_rules(lookback_days: int = LOOKBACK_DAYS) -> list[tuple[str, Column]]:
-    """The ordered (reason, predicate) list; predicates see ``_known_device``."""
+    """The ordered (reason, predicate) list; predicates see the ``_orphan`` marker of the catalog test."""
     out_of_range = F.col("steps") < MIN_STEPS
     for column, (low, high) in VALID_RANGES.items():
         out_of_range = _range_violation(column, low, high) | out_of_range
     rules = {
         "null_key": F.col("device_id").isNull() | F.col("ts").isNull(),
         "out_of_window": ~in_window("ts", "batch_date", lookback_days),
-        "orphan_device": F.col("_known_device").isNull(),
+        "orphan_device": F.coalesce(F.col("_orphan"), F.lit(False)),
         "out_of_range": F.coalesce(out_of_range, F.lit(False)),
     }
     return [(name, rules[name]) for name in RULE_ORDER]
@@ -85,6 +86,10 @@ def catalog_by_run(devices: DataFrame, run_days: DataFrame) -> DataFrame:
     return devices.join(mapping, "snapshot_date").drop("snapshot_date")
 
 
+# Orphan (batch day, device) pairs up to this many are broadcast to the rows; beyond, the join shuffles.
+ORPHAN_BROADCAST_ROWS = 2_000_000
+
+
 def classify_readings(batch: DataFrame, known_devices: DataFrame,
                       lookback_days: int = LOOKBACK_DAYS, day_map: DataFrame | None = None) -> DataFrame:
     """Add ``quarantine_reason`` to every landing row: the first failing rule, else NULL.
@@ -92,28 +97,49 @@ def classify_readings(batch: DataFrame, known_devices: DataFrame,
     Without ``day_map``, ``known_devices`` lists the catalog of each run as
     ``(run_date, device_id)``. With ``day_map`` (``run_date -> snapshot_date``,
     one row per day, see :func:`catalog_days`), ``known_devices`` is the device
-    snapshot table itself and each row first looks up its catalog day through
-    the broadcast day map, so no catalog is copied per run. Either way the
-    catalog is reduced to distinct pairs, so a device listed twice in a
-    snapshot never multiplies readings, and the existence test is a left join.
+    snapshot table itself and each batch day looks up its catalog day through
+    the broadcast day map, so no catalog is copied per run.
+
+    For a batch (not a stream) the catalog test runs at device-day grain: the
+    distinct ``(batch_date, device_id)`` pairs (a partial aggregate, about one
+    row per device and day) are anti-joined with the catalog and the orphan
+    pairs are checkpointed and counted. Up to ``ORPHAN_BROADCAST_ROWS`` of them
+    are broadcast, so the readings themselves are never shuffled to be
+    classified; beyond that the join falls back to a shuffle. A device sending
+    a large share of all rows is a single pair. Streams join the catalog row
+    by row (a stream-static join).
     """
     if day_map is None:
-        known = (known_devices.select(F.col("run_date").alias("_day"), "device_id")
-                 .where(F.col("device_id").isNotNull()).distinct()
-                 .withColumn("_known_device", F.lit(True)))
+        known = known_devices.select(F.col("run_date").alias("_day"), "device_id")
         keyed = batch.withColumn("_day", F.col("batch_date"))
     else:
-        known = (known_devices.select(F.col("snapshot_date").alias("_day"), "device_id")
-                 .where(F.col("device_id").isNotNull()).distinct()
-                 .withColumn("_known_device", F.lit(True)))
+        known = known_devices.select(F.col("snapshot_date").alias("_day"), "device_id")
         days = F.broadcast(day_map.select(F.col("run_date").alias("batch_date"), F.col("snapshot_date").alias("_day")))
         keyed = batch.join(days, "batch_date", "left")
-    joined = keyed.join(known, ["_day", "device_id"], "left")
+    known = known.where(F.col("device_id").isNotNull()).distinct()
+    if batch.isStreaming:
+        marked = known.withColumn("_known", F.lit(True))
+        joined = keyed.join(marked, ["_day", "device_id"], "left").withColumn(
+            "_orphan", F.col("_known").isNull()).drop("_known")
+    else:
+        pairs = keyed.select("batch_date", "_day", "device_id").where(F.col("device_id").isNotNull()).distinct()
+        orphans = (pairs.join(known, ["_day", "device_id"], "left_anti")
+                   .select("batch_date", "device_id", F.lit(True).alias("_orphan")))
+        joined = keyed.join(_bounded_broadcast(orphans), ["batch_date", "device_id"], "left")
     rules = quarantine_rules(lookback_days)
-    classified = joined.withColumn("quarantine_reason", reason_column(rules)).drop("_known_device", "_day")
+    classified = joined.withColumn("quarantine_reason", reason_column(rules)).drop("_orphan", "_day")
     return classified.select(*batch.columns, "quarantine_reason")
 
 
+def _bounded_broadcast(small: DataFrame) -> DataFrame:
+    """Checkpoint a side expected to be small and broadcast it only when its row count is within bounds."""
+    ensure_checkpoint_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
+    if small.count() <= ORPHAN_BROADCAST_ROWS:
+        return F.broadcast(small)
+    return small
+
+
 def first_per_key(df: DataFrame, keys, order_by: list[Column]) -> DataFrame:
     """Keep the first row of each key under ``order_by`` (a top-1 window)."""
     w = Window.partitionBy(*keys).orderBy(*order_by)
