@@ -66,8 +66,8 @@ class History:
     @cached_property
     def run_day_list(self) -> list:
         """Every arrival day of readings or sessions: one value per calendar day, collected once."""
-        return sorted(set(validate.distinct_days(self.readings, "batch_date"))
-                      | set(validate.distinct_days(self.sessions, "batch_date")))
+        days = self.readings.select("batch_date").unionByName(self.sessions.select("batch_date"))
+        return validate.distinct_days(days, "batch_date")
 
     @cached_property
     def run_days(self) -> DataFrame:
