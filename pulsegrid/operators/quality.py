@@ -172,3 +172,59 @@ def reconcile_batches(counts: DataFrame) -> DataFrame:
         (F.col("batch_rows") == F.col("valid_rows") + F.col("quarantined_rows") + F.col("duplicate_rows"))
         .alias("balanced"),
     )
+
+
+def single_check(classified: DataFrame, check_name: str, catalog: DataFrame | None = None,
+                 schema_events: DataFrame | None = None, checked_at=None) -> DataFrame:
+    """One named check for every arrival day of a classified batch, with rate and status.
+
+    ``catalog`` (``run_date``, ``device_id``, ``activated_on``) is needed for
+    ``silent_devices`` only; ``schema_events`` for ``schema_change`` only.
+    """
+    spark = classified.sparkSession
+    days = classified.select(F.col("batch_date").alias("run_date")).distinct()
+    if catalog is None:
+        catalog = spark.createDataFrame([], "run_date date, device_id string, activated_on date")
+    silent = silent_device_counts(classified, catalog)
+    checks = quality_checks(batch_counts(classified), silent, schema_events, days)
+    return data_quality_daily(checks.where(F.col("check_name") == check_name), checked_at)
+
+
+def check_duplicate_readings(classified: DataFrame) -> DataFrame:
+    """Blocking: rows with a full key beyond the first of each key, over rows with a full key."""
+    return single_check(classified, "duplicate_readings")
+
+
+def check_null_key(classified: DataFrame) -> DataFrame:
+    """Blocking: rows with a NULL device or timestamp, over all batch rows."""
+    return single_check(classified, "null_key")
+
+
+def check_out_of_range(classified: DataFrame) -> DataFrame:
+    """Warning: rows with a vital sign outside its range, over all batch rows."""
+    return single_check(classified, "out_of_range")
+
+
+def check_orphan_device(classified: DataFrame) -> DataFrame:
+    """Warning: rows of devices missing from the run's catalog, over all batch rows."""
+    return single_check(classified, "orphan_device")
+
+
+def check_out_of_window(classified: DataFrame) -> DataFrame:
+    """Warning: rows timed outside the run's window, over all batch rows."""
+    return single_check(classified, "out_of_window")
+
+
+def check_schema_change(classified: DataFrame, schema_events: DataFrame) -> DataFrame:
+    """Warning: schema events logged for the day; nothing is evaluated."""
+    return single_check(classified, "schema_change", schema_events=schema_events)
+
+
+def check_late_arrival(classified: DataFrame) -> DataFrame:
+    """Warning: deduplicated valid rows timed before their arrival day, over deduplicated valid rows."""
+    return single_check(classified, "late_arrival")
+
+
+def check_silent_devices(classified: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Warning: activated catalog devices with no valid reading dated the arrival day."""
+    return single_check(classified, "silent_devices", catalog=catalog)

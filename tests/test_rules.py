@@ -197,3 +197,21 @@ def test_catalog_day_is_last_snapshot_on_or_before_run(spark):
     runs = spark.createDataFrame([(day("2026-09-30"),), (day("2026-10-04"),), (day("2026-10-05"),)], "run_date date")
     got = {r["run_date"]: r["snapshot_date"] for r in validate.catalog_days(devices, runs).collect()}
     assert got == {day("2026-09-30"): None, day("2026-10-04"): day("2026-10-01"), day("2026-10-05"): day("2026-10-05")}
+
+
+def test_window_filter_bounds_and_full_refresh(spark):
+    rows = readings_df(spark, [reading("D1", at, RUN) for at in (
+        "2026-10-02 23:59:59", "2026-10-03 00:00:00", "2026-10-10 23:59:59", "2026-10-11 00:00:00",
+        "2001-05-05 00:00:00")]).withColumn("event_date", F.to_date("ts"))
+    kept = validate.window_filter(rows, "ts", day(RUN), day_col="event_date")
+    assert sorted(str(r["ts"]) for r in kept.collect()) == ["2026-10-03 00:00:00", "2026-10-10 23:59:59"]
+    full = validate.window_filter(rows, "ts", day(RUN), full_refresh=True, day_col="event_date")
+    assert full.count() == 4
+
+
+def test_named_checks_equal_rows_of_the_daily_table(spark):
+    h = history(spark, _duplicate_batch(6))
+    row = quality.check_duplicate_readings(h.classified).first()
+    assert (row["rows_evaluated"], row["rows_failed"], row["status"]) == (100, 6, "fail")
+    silent = quality.check_silent_devices(h.classified, h.catalog).first()
+    assert (silent["rows_evaluated"], silent["rows_failed"]) == (3, 2)
