@@ -87,3 +87,23 @@ def user_history(users: DataFrame) -> DataFrame:
     latest = users.agg(F.max("snapshot_date")).first()[0]
     return runs.select("user_id", "valid_from", "valid_to", *attrs,
                        (F.col("valid_to") == F.lit(latest)).alias("is_current"))
+
+
+def device_owner_timeline(devices: DataFrame) -> DataFrame:
+    """Owner history of devices: one row per device, owner and run of consecutive snapshot days.
+
+    On a hand-over day a device is listed under both owners, so both stretches
+    include that day. Snapshot days are numbered over the table's distinct
+    days; a day on which the device is missing from the catalog ends a stretch.
+    """
+    days = F.broadcast(snapshot_days(devices))
+    rows = (devices.select("device_id", "user_id", "snapshot_date").where(F.col("user_id").isNotNull()).distinct()
+            .join(days.select(F.col("day").alias("snapshot_date"), "pos"), "snapshot_date"))
+    w = Window.partitionBy("device_id", "user_id").orderBy("pos")
+    islands = rows.withColumn("_island", F.col("pos") - F.row_number().over(w))
+    stretches = islands.groupBy("device_id", "user_id", "_island").agg(
+        F.min("snapshot_date").alias("owned_from"), F.max("snapshot_date").alias("owned_to"),
+        F.count(F.lit(1)).alias("days"))
+    latest = devices.agg(F.max("snapshot_date")).first()[0]
+    return stretches.select("device_id", "user_id", "owned_from", "owned_to", "days",
+                            (F.col("owned_to") == F.lit(latest)).alias("is_current"))

@@ -554,3 +554,8 @@ def user_activity_segments(spark: SparkSession, root: str, k: int = 4, seed: int
 def dropout_risk_model(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Next-day silence risk per device, learned from the gold health grid."""
     return models.dropout_risk_model(Sources(spark, root).history.device_health, seed=seed)
+
+
+def device_owner_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Hand-over history of devices between owners, from the daily device catalog."""
+    return dimensions.device_owner_timeline(Sources(spark, root).devices)

@@ -164,3 +164,25 @@ def test_catalog_changes_match_a_snapshot_diff(spark, odd):
                         expected.append((device, cur, attr, before[device][attr], after[device][attr]))
     expected = pd.DataFrame(expected, columns=["device_id", "snapshot_date", "attribute", "old_value", "new_value"])
     assert frames_match(actual, expected) is None
+
+
+def test_owner_timeline_matches_a_snapshot_walk(spark, odd):
+    devices = read_table(spark, odd, "devices")
+    actual = dimensions.device_owner_timeline(devices).toPandas()
+    frame = devices.toPandas()[["device_id", "user_id", "snapshot_date"]].dropna().drop_duplicates()
+    days = sorted(devices.toPandas()["snapshot_date"].unique())
+    position = {d: i for i, d in enumerate(days)}
+    expected = []
+    for (device, user), group in frame.groupby(["device_id", "user_id"]):
+        stretch = None
+        for d in sorted(group["snapshot_date"]):
+            if stretch and position[d] == position[stretch[1]] + 1:
+                stretch = [stretch[0], d, stretch[2] + 1]
+            else:
+                if stretch:
+                    expected.append((device, user, *stretch))
+                stretch = [d, d, 1]
+        expected.append((device, user, *stretch))
+    expected = pd.DataFrame(expected, columns=["device_id", "user_id", "owned_from", "owned_to", "days"])
+    expected["is_current"] = expected["owned_to"] == days[-1]
+    assert frames_match(actual, expected) is None
