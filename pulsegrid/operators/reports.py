@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import EXPECTED_READINGS_PER_DAY, LOOKBACK_DAYS, as_col, event_day, to_day
+from pulsegrid.functions.columns import EXPECTED_READINGS_PER_DAY, LOOKBACK_DAYS, event_day, to_day
 from pulsegrid.sources.landing import filter_days
 
 
