@@ -344,3 +344,83 @@ WITH {_BASE}, {_QUALITY}, {_LANDING_TYPES}
 SELECT n.table_name, n.column_name, n.batch_date, t.column_type, 'added' AS change
 FROM new_columns n JOIN types t USING (table_name, column_name)
 """
+
+LATE_ARRIVAL_PROFILE_SQL = """
+SELECT batch_date,
+       CAST(batch_date - CAST(ts AT TIME ZONE 'UTC' AS DATE) AS INTEGER) AS lateness_days,
+       count(*) AS rows,
+       (batch_date - CAST(ts AT TIME ZONE 'UTC' AS DATE)) BETWEEN 0 AND 7 AS within_window
+FROM readings WHERE ts IS NOT NULL
+GROUP BY ALL
+"""
+
+DUPLICATE_READINGS_SQL = """
+SELECT device_id, ts, count(*) AS copies, count(DISTINCT batch_date) AS batches,
+       count(DISTINCT {'h': heart_rate, 's': steps, 'o': spo2, 'b': battery, 't': skin_temp}) > 1 AS conflicting,
+       min(batch_date) AS first_batch, max(batch_date) AS last_batch
+FROM readings WHERE device_id IS NOT NULL AND ts IS NOT NULL
+GROUP BY device_id, ts HAVING count(*) > 1
+"""
+
+HOT_DEVICE_LOAD_SQL = """
+WITH c AS (SELECT batch_date, device_id, count(*) AS rows FROM readings GROUP BY ALL)
+SELECT batch_date, device_id, rows,
+       rows / sum(rows) OVER (PARTITION BY batch_date) AS share,
+       CAST(dense_rank() OVER (PARTITION BY batch_date ORDER BY rows DESC) AS INTEGER) AS rank
+FROM c
+"""
+
+FAILED_JOBS_SQL = """
+SELECT CAST(creation_time AT TIME ZONE 'UTC' AS DATE) AS day, job_type, error_reason,
+       count(DISTINCT job_id) AS jobs
+FROM jobs WHERE state = 'DONE' AND error_reason IS NOT NULL
+GROUP BY ALL
+"""
+
+ORPHAN_FILES_SQL = """
+WITH listing AS (SELECT max(modified_at) AS now FROM cold_objects),
+referenced AS (
+    SELECT DISTINCT regexp_replace(file_path, '^[A-Za-z][A-Za-z0-9+.\\-]*://', '') AS p FROM cold_manifest
+)
+SELECT o.path, o.size_bytes
+FROM cold_objects o, listing
+WHERE o.entry_type = 'file' AND o.modified_at IS NOT NULL AND o.modified_at <= listing.now - INTERVAL 1 HOUR
+  AND regexp_replace(o.path, '^[A-Za-z][A-Za-z0-9+.\\-]*://', '') NOT IN (SELECT p FROM referenced)
+"""
+
+STORAGE_GROWTH_SQL = """
+WITH t AS (
+    SELECT inventory_date, project_id, table_schema, table_name, count(*) AS partitions,
+           CAST(sum(total_rows) AS BIGINT) AS total_rows,
+           CAST(sum(total_logical_bytes) AS BIGINT) AS logical_bytes,
+           CAST(coalesce(sum(total_logical_bytes) FILTER (WHERE storage_tier = 'LONG_TERM'), 0) AS BIGINT)
+               AS long_term_bytes,
+           CAST(sum(total_billable_bytes) AS BIGINT) AS billable_bytes
+    FROM table_partitions GROUP BY ALL
+)
+SELECT *, logical_bytes - lag(logical_bytes) OVER (
+    PARTITION BY project_id, table_schema, table_name ORDER BY inventory_date) AS logical_delta
+FROM t
+"""
+
+COST_BY_ORIGIN_SQL = """
+WITH done AS (SELECT DISTINCT * FROM jobs WHERE job_type = 'QUERY' AND state = 'DONE'),
+as_of AS (SELECT max(CAST(creation_time AT TIME ZONE 'UTC' AS DATE)) AS d FROM jobs),
+per_day AS (
+    SELECT CAST(creation_time AT TIME ZONE 'UTC' AS DATE) AS day,
+           CASE WHEN starts_with(user_email, 'pipeline-runner') THEN 'pipeline' ELSE 'manual' END AS origin,
+           count(*) AS queries, coalesce(sum(total_bytes_billed), 0) AS billed
+    FROM done, as_of
+    WHERE CAST(creation_time AT TIME ZONE 'UTC' AS DATE) >= CAST(date_trunc('month', as_of.d) AS DATE)
+      AND CAST(creation_time AT TIME ZONE 'UTC' AS DATE) <= as_of.d
+    GROUP BY ALL
+)
+SELECT day, origin, queries,
+       CAST((2 * CAST(billed AS HUGEINT) * 100 + 1073741824) // CAST(2147483648 AS HUGEINT) AS DOUBLE) / 100
+           AS gib_billed,
+       CAST((2 * CAST(billed AS HUGEINT) * 25 * 10000 + 4398046511104) // CAST(8796093022208 AS HUGEINT) AS DOUBLE)
+           / 10000
+           AS usd
+FROM per_day
+ORDER BY day, origin
+"""

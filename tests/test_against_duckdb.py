@@ -23,6 +23,13 @@ PAIRS = [
     (jobs.reconcile_readings_batch, sql.RECONCILE_SQL),
     (jobs.publish_daily_user_metrics, sql.USER_METRICS_SQL),
     (jobs.publish_device_health, sql.DEVICE_HEALTH_SQL),
+    (jobs.late_arrival_profile, sql.LATE_ARRIVAL_PROFILE_SQL),
+    (jobs.duplicate_readings_report, sql.DUPLICATE_READINGS_SQL),
+    (jobs.hot_device_load, sql.HOT_DEVICE_LOAD_SQL),
+    (jobs.failed_jobs_by_reason, sql.FAILED_JOBS_SQL),
+    (jobs.orphan_file_report, sql.ORPHAN_FILES_SQL),
+    (jobs.storage_growth_by_table, sql.STORAGE_GROWTH_SQL),
+    (jobs.cost_by_origin, sql.COST_BY_ORIGIN_SQL),
 ]
 
 
