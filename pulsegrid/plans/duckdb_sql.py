@@ -424,3 +424,43 @@ SELECT day, origin, queries,
 FROM per_day
 ORDER BY day, origin
 """
+
+QUARANTINE_BY_REASON_SQL = f"""
+WITH {_BASE}
+SELECT batch_date, quarantine_reason, count(*) AS rows, count(DISTINCT device_id) AS devices
+FROM classified WHERE quarantine_reason IS NOT NULL
+GROUP BY ALL
+"""
+
+SESSION_DURATION_STATS_SQL = f"""
+WITH {_SESSIONS}
+SELECT session_type, CAST(start_ts AS DATE) AS start_day, count(*) AS sessions,
+       avg(duration_min) AS avg_minutes, max(duration_min) AS max_minutes,
+       count(*) FILTER (WHERE duration_min > 1440) AS over_day,
+       count(*) FILTER (WHERE duration_min < 0) AS negative
+FROM s_versions WHERE valid_to IS NULL
+GROUP BY ALL
+"""
+
+COUNT_READINGS_SQL = f"""
+WITH {_BASE},
+silver AS (
+    SELECT device_id, ts FROM batch_valid
+    QUALIFY row_number() OVER (PARTITION BY device_id, ts ORDER BY batch_date DESC) = 1
+)
+SELECT count(*) AS readings FROM silver
+"""
+
+ARCHIVE_PLAN_SQL = """
+WITH latest AS (SELECT max(inventory_date) AS d FROM table_partitions),
+parts AS (
+    SELECT DISTINCT project_id, CAST(strptime(partition_id, '%Y%m%d') AS DATE) AS day
+    FROM table_partitions, latest
+    WHERE inventory_date = latest.d AND table_schema = 'silver' AND table_name = 'readings'
+      AND regexp_full_match(partition_id, '[0-9]{8}')
+)
+SELECT project_id, day,
+       CAST(1 + (row_number() OVER (PARTITION BY project_id ORDER BY day) - 1) // 7 AS INTEGER) AS chunk
+FROM parts, latest
+WHERE day < latest.d - 90
+"""

@@ -30,6 +30,10 @@ PAIRS = [
     (jobs.orphan_file_report, sql.ORPHAN_FILES_SQL),
     (jobs.storage_growth_by_table, sql.STORAGE_GROWTH_SQL),
     (jobs.cost_by_origin, sql.COST_BY_ORIGIN_SQL),
+    (jobs.quarantine_by_reason, sql.QUARANTINE_BY_REASON_SQL),
+    (jobs.session_duration_stats, sql.SESSION_DURATION_STATS_SQL),
+    (jobs.count_readings, sql.COUNT_READINGS_SQL),
+    (jobs.archive_plan, sql.ARCHIVE_PLAN_SQL),
 ]
 
 
