@@ -16,7 +16,7 @@ KEPT_HEADERS = ("connection", "keep-alive", "proxy-authenticate", "proxy-authent
                 "te", "trailer", "transfer-encoding", "upgrade", "content-length", "content-encoding", "content-type",
                 "content-range")
 #: A URL's records are put in order by one task for each period of this many seconds.
-PERIOD = 7 * 86_400
+PERIOD = 3_600
 
 
 def canonical_url(url: Column) -> Column:
