@@ -19,9 +19,9 @@ FEATURES = 1 << 18
 FIT_ROWS = 16_000
 PREFIX_CHARS = 5
 #: Features in fewer documents of the sample have weight 0.
-RARE = 12
+RARE = 5
 #: Steps of the fit, their size, and the pull of weights towards 0.
-STEPS, RATE, DECAY = 100, 0.02, 1e-3
+STEPS, RATE, DECAY = 100, 0.05, 1e-3
 
 
 def features(text: Column) -> Column:
