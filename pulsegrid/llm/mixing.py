@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 Schedule = Sequence[tuple[float, float]]
 
 #: Documents laid out by one task at a time.
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 5_000
 
 
 def word_count(text: Column) -> Column:
