@@ -192,26 +192,16 @@ def storage_growth_by_table(inventory: DataFrame) -> DataFrame:
 
 
 def storage_price_scenarios(inventory: DataFrame, prices: DataFrame, inventory_date,
-                            growth: float = 1.0, monthly_reads: float = 0.0, max_classes: int = 1000) -> DataFrame:
+                            growth: float = 1.0, monthly_reads: float = 0.0) -> DataFrame:
     """Reprice every table of one inventory day under each storage class.
 
     Classes whose name ends in ``PHYSICAL`` price billable (physical) bytes,
-    the others logical bytes. The price list is a small fixed table; it is read
-    once (refusing more than ``max_classes`` rows) and attached to every table
-    row as a literal array, so the tables are never shuffled.
+    the others logical bytes. Tables are summed before they meet the price list.
     """
-    rows = prices.select("storage_class", "usd_per_gib_month", "retrieval_usd_per_gib").limit(max_classes + 1).collect()
-    if len(rows) > max_classes:
-        raise ValueError(f"price list has more than {max_classes} storage classes")
     keys = ["project_id", "table_schema", "table_name"]
     tables = inventory.where(F.col("inventory_date") == F.lit(inventory_date)).groupBy(*keys).agg(
         F.sum("total_logical_bytes").alias("logical"), F.sum("total_billable_bytes").alias("physical"))
-    classes = F.array(*[F.struct(F.lit(r["storage_class"]).alias("storage_class"),
-                                 F.lit(float(r["usd_per_gib_month"])).alias("usd_per_gib_month"),
-                                 F.lit(float(r["retrieval_usd_per_gib"])).alias("retrieval_usd_per_gib"))
-                        for r in rows]) if rows else F.array().cast(
-        "array<struct<storage_class:string,usd_per_gib_month:double,retrieval_usd_per_gib:double>>")
-    priced = tables.select(*keys, "logical", "physical", F.inline(classes))
+    priced = tables.crossJoin(prices.select("storage_class", "usd_per_gib_month", "retrieval_usd_per_gib"))
     basis = F.when(F.col("storage_class").endswith("PHYSICAL"), F.lit("physical")).otherwise(F.lit("logical"))
     bytes_ = F.when(basis == "physical", F.col("physical")).otherwise(F.col("logical"))
     gib = bytes_.cast("double") * F.lit(float(growth)) / F.lit(float(GIB))

@@ -265,31 +265,16 @@ def heart_rate_percentiles(readings: DataFrame, devices: DataFrame, accuracy: in
                       F.col("p")[2].cast("long").alias("p99"))
 
 
-def approx_active_devices_daily(readings: DataFrame, devices: DataFrame, rsd: float = 0.01,
-                                exact_below: int = 1000) -> DataFrame:
-    """Distinct reporting devices and users per event day, estimated with HyperLogLog++.
-
-    Each day keeps one sketch per column, merged across partitions, so the
-    estimate costs no shuffle of the readings. Days whose estimate is below
-    ``exact_below`` (far above the error band around 100) are recounted
-    exactly over those days only, so small counts are exact.
+def approx_active_devices_daily(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Distinct reporting devices and users per event day.
+
+    Readings are first reduced to one row for each device and day, within each task before the shuffle, so the
+    counts can be exact at every size.
     """
     owners = devices.select("device_id", "user_id").distinct()
-    tagged = readings.select("device_id", event_day("ts").alias("metric_date")).join(owners, "device_id", "left")
-    approx = tagged.groupBy("metric_date").agg(
-        F.approx_count_distinct("device_id", rsd).alias("devices"),
-        F.approx_count_distinct("user_id", rsd).alias("users"))
-    small = approx.where((F.col("devices") < exact_below) | (F.col("users") < exact_below)).select("metric_date")
-    exact = (tagged.join(F.broadcast(small), "metric_date").groupBy("metric_date")
-             .agg(F.count_distinct("device_id").alias("exact_devices"),
-                  F.count_distinct("user_id").alias("exact_users")))
-    out = approx.join(exact, "metric_date", "left")
-    return out.select(
-        "metric_date",
-        F.when(F.col("devices") < exact_below, F.col("exact_devices")).otherwise(F.col("devices"))
-        .cast("long").alias("devices"),
-        F.when(F.col("users") < exact_below, F.col("exact_users")).otherwise(F.col("users"))
-        .cast("long").alias("users"))
+    reporting = readings.select("device_id", event_day("ts").alias("metric_date")).distinct()
+    return reporting.join(owners, "device_id", "left").groupBy("metric_date").agg(
+        F.count_distinct("device_id").alias("devices"), F.count_distinct("user_id").alias("users"))
 
 
 def session_duration_stats(sessions: DataFrame) -> DataFrame:
@@ -378,18 +363,28 @@ def quality_trends(quality: DataFrame) -> DataFrame:
 def battery_drain_by_model(readings: DataFrame, sessions: DataFrame, devices: DataFrame) -> DataFrame:
     """Typical battery drain per hour by device model and session type.
 
-    Consecutive readings of a device within the same hour are paired with
-    ``lag`` (the window key includes the hour, so even a device sending a large
-    share of all readings is spread over many tasks). A pair whose battery fell
-    yields a drain rate in points per hour; a rise is a charge and is skipped.
+    Consecutive readings of a device are paired however far apart they are. Within
+    an hour ``lag`` pairs them; the first reading of an hour is paired with the last
+    one of the device's previous hour that has any, over one row for each hour, so
+    a device sending a large share of all readings is spread over many tasks. A
+    pair whose battery did not rise yields a drain rate in points per hour; a rise
+    is a charge and is skipped.
     Each pair is labelled with the type (trimmed, lower case) of a session of
     the device covering its later reading, else ``idle``. Reported per model
     and session type: pairs, median and mean drain per hour.
     """
     w = Window.partitionBy("device_id", F.date_trunc("hour", "ts")).orderBy("ts")
-    pairs = (readings.select("device_id", "ts", "battery")
-             .withColumn("prev_ts", F.lag("ts").over(w))
-             .withColumn("prev_battery", F.lag("battery").over(w))
+    readings = readings.select("device_id", "ts", "battery")
+    within = (readings.withColumn("prev_ts", F.lag("ts").over(w))
+              .withColumn("prev_battery", F.lag("battery").over(w)))
+    reading = F.struct("ts", "battery")
+    by_hour = (readings.groupBy("device_id", F.date_trunc("hour", "ts").alias("hour"))
+               .agg(F.min(reading).alias("first"), F.max(reading).alias("last"))
+               .withColumn("before", F.lag("last").over(Window.partitionBy("device_id").orderBy("hour"))))
+    across = by_hour.select("device_id", "first.ts", "first.battery", F.col("before.ts").alias("prev_ts"),
+                            F.col("before.battery").alias("prev_battery"))
+    bounds = readings.agg(F.to_date(F.min("ts")), F.to_date(F.max("ts"))).first()
+    pairs = (within.unionByName(across)
              .where(F.col("prev_ts").isNotNull() & (F.col("battery") <= F.col("prev_battery"))))
     hours = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / F.lit(3_600_000_000.0)
     pairs = (pairs.where(hours > 0)
@@ -397,8 +392,10 @@ def battery_drain_by_model(readings: DataFrame, sessions: DataFrame, devices: Da
              .withColumn("day", event_day("ts")))
     spans = (sessions.where(F.col("end_ts").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
              .select("device_id", F.lower(F.trim("session_type")).alias("session_type"), "start_ts", "end_ts")
-             .withColumn("day", F.explode(F.sequence(
-                 F.to_date("start_ts"), F.least(F.to_date("end_ts"), F.date_add(F.to_date("start_ts"), 2))))))
+             .withColumn("from_day", F.greatest(F.to_date("start_ts"), F.lit(bounds[0])))
+             .withColumn("to_day", F.least(F.to_date("end_ts"), F.lit(bounds[1])))
+             .where("from_day <= to_day").withColumn("day", F.explode(F.sequence("from_day", "to_day")))
+             .drop("from_day", "to_day"))
     covered = (pairs.select("device_id", "ts", "day").join(spans, ["device_id", "day"])
                .where((F.col("ts") > F.col("start_ts")) & (F.col("ts") <= F.col("end_ts")))
                .groupBy("device_id", "ts").agg(F.min("session_type").alias("session_type")))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import to_day
 from pulsegrid.operators import cost, dimensions, expect, faults, models, quality, reports, schema, tiering
+from pulsegrid.operators.tiering import ARCHIVE_AFTER_DAYS, CHUNK_DAYS
 from pulsegrid.plans import archive, pipeline
 from pulsegrid.plans.replay import History
 from pulsegrid.session import prepare, scratch_path
@@ -253,9 +254,12 @@ def _cost(src: "Sources") -> DataFrame:
     return cost.cost_daily(src.jobs, src.table_partitions)
 
 
-def build_cost_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Daily cost rows for every creation day of the job log."""
-    return _cost(Sources(spark, root))
+def build_cost_daily(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Daily cost rows of one day, or of every creation day of the job log."""
+    src = Sources(spark, root)
+    if run_date is None:
+        return _cost(src)
+    return cost.cost_daily(src.jobs, src.table_partitions, spark.createDataFrame([(to_day(run_date),)], "cost_date date"))
 
 
 def cost_coverage_check(spark: SparkSession, root: str) -> DataFrame:
@@ -454,7 +458,10 @@ def backfill_range(spark: SparkSession, root: str, start=None, end=None) -> Data
         start = start or bounds[0]
         end = end or bounds[1]
     lake = _lake(spark, "backfill")
-    return pipeline.backfill(spark, _landing(src), lake, start, end)
+    try:
+        return pipeline.backfill(spark, _landing(src), lake, start, end)
+    except pipeline.QualityGateError:
+        return lake.read("silver_readings").drop("event_date")
 
 
 def retract_batch(spark: SparkSession, root: str, batch_date=None) -> DataFrame:
@@ -468,20 +475,21 @@ def retract_batch(spark: SparkSession, root: str, batch_date=None) -> DataFrame:
     return pipeline.retract_batch(spark, lake, batch_date).drop("loaded_at")
 
 
-def _archived_lake(spark: SparkSession, src: Sources, run_date):
+def _archived_lake(spark: SparkSession, src: Sources, run_date, **periods):
     lake = _lake(spark, "archive")
     silver = src.history.silver_readings.withColumn("event_date", F.to_date("ts"))
     write_clustered(silver, lake.path("silver_readings"), "event_date", ["device_id", "ts"])
-    archive.run_archive(spark, lake.path("silver_readings"), lake.path("cold_readings"), run_date)
+    archive.run_archive(spark, lake.path("silver_readings"), lake.path("cold_readings"), run_date, **periods)
     return lake
 
 
-def archive_cold_tier(spark: SparkSession, root: str, run_date=None) -> DataFrame:
-    """Archive silver days older than 90 days before the run date (default: the latest arrival day); returns cold."""
+def archive_cold_tier(spark: SparkSession, root: str, run_date=None, after_days: int = ARCHIVE_AFTER_DAYS,
+                      chunk_days: int = CHUNK_DAYS) -> DataFrame:
+    """Archive silver days more than ``after_days`` before the run date (default: the latest arrival day); returns cold."""
     src = Sources(spark, root)
     if run_date is None:
         run_date = src.readings.agg(F.max("batch_date")).first()[0]
-    lake = _archived_lake(spark, src, run_date)
+    lake = _archived_lake(spark, src, run_date, after_days=after_days, chunk_days=chunk_days)
     cold = read_or_none(spark, lake.path("cold_readings"))
     if cold is None:
         return spark.createDataFrame([], archive.COLD_SCHEMA)

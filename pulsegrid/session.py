@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,33 +51,23 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
-
-    Written tables and checkpoints go under ``spark.checkpoint.dir`` so that
-    every executor (and a restarted driver) can read them. When the setting is
-    missing, as in a bare local session, a local folder is created and
-    registered as the checkpoint directory.
-    """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="pulsegrid-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the cluster's shared checkpoint directory, which every executor can read."""
+    ensure_checkpoint_dir(spark)
+    return f"{spark.sparkContext.getCheckpointDir().rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: keep the cluster's setting, else set a local one."""
+    """Make ``DataFrame.checkpoint()`` usable with the folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session without the setting gets a temporary folder; on a cluster
+    other machines could not read it, so a missing setting is an error there.
+    """
     sc = spark.sparkContext
     if sc.getCheckpointDir():
         return
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return
-    import tempfile
-
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="pulsegrid-ckpt-"))
+    if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        configured = tempfile.mkdtemp(prefix="pulsegrid-")
+    sc.setCheckpointDir(configured)

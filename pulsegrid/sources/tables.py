@@ -27,14 +27,16 @@ from pulsegrid.session import scratch_path
 
 
 def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """Read a Parquet table folder, or ``None`` when it does not exist yet."""
+    """Read a Parquet table folder, or ``None`` when it does not exist yet or holds no file. Other errors are raised."""
     try:
         reader = spark.read.option("mergeSchema", "true")
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -81,8 +83,8 @@ def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: list[s
     """Upsert ``source`` into a day-partitioned table by ``keys``; never deletes.
 
     Stored rows with ``day_col >= scope_first`` (the window start) can match;
-    matched rows are replaced, other source rows are inserted. Returns the
-    rewritten days. The rewrite is staged under the checkpoint directory and
+    matched rows are replaced, other source rows are inserted. A day whose last
+    row moves to another day is left empty. Returns the rewritten days. The rewrite is staged under the checkpoint directory and
     then swapped in, so a failure before the swap leaves the table unchanged
     and a rerun with the same source produces the same table.
     """
@@ -103,7 +105,10 @@ def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: list[s
     merged = kept.unionByName(source, allowMissingColumns=True)
     staged = scratch_path(spark, "upsert")
     merged.write.mode("overwrite").partitionBy(day_col).parquet(staged)
-    write_clustered(spark.read.parquet(staged), path, day_col, cluster_by or keys)
+    merged = spark.read.schema(merged.schema).parquet(staged)
+    write_clustered(merged, path, day_col, cluster_by or keys)
+    filled = {r[0] for r in merged.select(day_col).distinct().collect()}
+    purge_days(spark, path, day_col, [d for d in touched if d not in filled], target.drop(day_col).schema)
     return touched
 
 
