@@ -15,6 +15,7 @@ from pulsegrid.functions.columns import (
     GIB, LAYERS, TIB, USD_PER_GIB_ACTIVE, USD_PER_GIB_LONG_TERM, USD_PER_TIB_BILLED, origin_of, ratio_half_up,
     usd_for_billed,
 )
+from pulsegrid.sources.landing import filter_days
 
 COST_COLUMNS = ("cost_date", "category", "component", "metric", "value", "unit")
 QUERY_METRICS = (("queries", "count"), ("bytes_processed", "bytes"), ("bytes_billed", "bytes"),
@@ -207,3 +208,37 @@ def storage_price_scenarios(inventory: DataFrame, prices: DataFrame, inventory_d
     gib = bytes_.cast("double") * F.lit(float(growth)) / F.lit(float(GIB))
     monthly = gib * F.col("usd_per_gib_month") + gib * F.lit(float(monthly_reads)) * F.col("retrieval_usd_per_gib")
     return priced.select(*keys, "storage_class", basis.alias("basis"), gib.alias("gib"), monthly.alias("monthly_usd"))
+
+
+def table_query_usage(jobs: DataFrame, table_partitions: DataFrame, first=None, last=None) -> DataFrame:
+    """How often each warehouse table is queried, by whom and at what cost, over an inclusive range of creation days.
+
+    A finished query uses the tables that its text names as `` `project.schema.table` ``. Tables of the latest
+    inventory are listed too if no query names them. A job that the log lists several times counts once, at its
+    highest billed bytes, in full for each table it names.
+    """
+    table = ["project_id", "table_schema", "table_name"]
+    done = filter_days(jobs.where("job_type = 'QUERY' AND state = 'DONE'")
+                       .withColumn("created_on", F.to_date("creation_time")), "created_on", first, last)
+    # Backticks pair up from the left, so quoted text is taken in turn and then tested for being a table's name.
+    quoted = F.array_distinct(F.regexp_extract_all("query", F.lit("`([^`]*)`"), F.lit(1)))
+    is_table = lambda name: name.rlike(r"^[^.\s`]+\.[^.\s`]+\.[^.\s`]+\z")
+    named = (done.select("job_id", "user_email", "total_bytes_billed", "creation_time",
+                         F.explode(F.filter(quoted, is_table)).alias("name"))
+             .withColumn("parts", F.split("name", r"\."))
+             .select("*", *[F.col("parts")[i].alias(c) for i, c in enumerate(table)])
+             .withColumn("manual", origin_of("user_email") == "manual"))
+    per_job = named.groupBy(*table, "job_id").agg(
+        F.max("manual").alias("manual"), F.max("total_bytes_billed").alias("billed"), F.max("creation_time").alias("created"))
+    used = per_job.groupBy(*table).agg(
+        F.count(F.lit(1)).alias("queries"), F.count_if("manual").alias("manual_queries"),
+        F.sum("billed").alias("bytes_billed"), F.max("created").alias("last_query"))
+    people = (named.where("manual AND user_email IS NOT NULL").select(*table, "user_email").distinct()
+              .groupBy(*table).agg(F.count(F.lit(1)).alias("users")))
+    latest = table_partitions.agg(F.max("inventory_date")).first()[0]
+    stored = (table_partitions.where(F.col("inventory_date") == F.lit(latest)).select(*table).distinct()
+              .withColumn("stored", F.lit(True)))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return (used.join(people, table, "left").join(stored, table, "full")
+            .select(*table, F.coalesce("stored", F.lit(False)).alias("stored"), number("queries"), number("manual_queries"),
+                    number("users"), number("bytes_billed"), "last_query"))

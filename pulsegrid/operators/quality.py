@@ -161,6 +161,20 @@ def quality_gate(quality: DataFrame) -> DataFrame:
         "batch_date", "check_name", "rows_evaluated", "rows_failed", "failure_rate")
 
 
+def blocked_days(readings: DataFrame) -> DataFrame:
+    """Arrival days (``batch_date``) that fail a blocking check, from landing readings alone.
+
+    Both blocking checks are about reading keys, so neither the catalog nor the other six checks are needed.
+    """
+    full = F.col("device_id").isNotNull() & F.col("ts").isNotNull()
+    per_key = readings.groupBy("batch_date", "device_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_key.groupBy("batch_date").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(full, F.col("n"))).alias("keyed"), F.count_if(full).alias("keys"))
+    repeated = F.try_divide(F.col("keyed") - F.col("keys"), F.col("keyed"))
+    null_key = F.try_divide(F.col("rows") - F.coalesce("keyed", F.lit(0)), F.col("rows"))
+    return per_day.where((repeated > BLOCKING_THRESHOLD) | (null_key > BLOCKING_THRESHOLD)).select("batch_date")
+
+
 def reconcile_batches(counts: DataFrame) -> DataFrame:
     """Per arrival day: batch = valid + quarantined + duplicates, with the invalid copies that break it.
 

@@ -248,21 +248,24 @@ def reading_gaps_daily(readings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- distributions
 
-def heart_rate_percentiles(readings: DataFrame, devices: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile heart rate per model and day.
+def heart_rate_percentiles(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile heart rate per model and day, exact.
 
-    ``percentile_approx`` keeps a mergeable quantile sketch per group, so a hot
-    model-day is reduced on the map side; rank error is at most ``1/accuracy``.
+    Readings are first counted per device, day and heart rate, of which there are a few hundred, so a device that sends
+    a large share of all readings joins its model with few rows. A percentile is the smallest heart rate that at least
+    that share of the readings doesn't exceed; readings without a heart rate only count in ``readings``.
     """
     models = devices.select("device_id", "model").distinct()
-    joined = readings.join(models, "device_id")
-    pct = F.percentile_approx("heart_rate", [0.5, 0.9, 0.99], accuracy)
-    agg = joined.groupBy("model", event_day("ts").alias("metric_date")).agg(
-        F.count(F.lit(1)).alias("readings"), pct.alias("p"))
-    return agg.select("model", "metric_date", "readings",
-                      F.col("p")[0].cast("long").alias("p50"),
-                      F.col("p")[1].cast("long").alias("p90"),
-                      F.col("p")[2].cast("long").alias("p99"))
+    day = event_day("ts").alias("metric_date")
+    counts = (readings.groupBy("device_id", day, "heart_rate").agg(F.count(F.lit(1)).alias("n")).join(models, "device_id")
+              .groupBy("model", "metric_date", "heart_rate").agg(F.sum("n").alias("n")))
+    group = Window.partitionBy("model", "metric_date")
+    known = F.when(F.col("heart_rate").isNotNull(), F.col("n"))
+    ranked = (counts.withColumn("up_to", F.sum(known).over(group.orderBy(F.col("heart_rate").asc_nulls_last())))
+              .withColumn("all", F.sum(known).over(group)))
+    reaches = lambda percent: F.min(F.when(F.col("up_to") * 100 >= F.col("all") * percent, F.col("heart_rate"))).cast("long")
+    return ranked.groupBy("model", "metric_date").agg(
+        F.sum("n").alias("readings"), reaches(50).alias("p50"), reaches(90).alias("p90"), reaches(99).alias("p99"))
 
 
 def approx_active_devices_daily(readings: DataFrame, devices: DataFrame) -> DataFrame:
@@ -326,16 +329,16 @@ def duplicate_readings_report(readings: DataFrame) -> DataFrame:
 def hot_device_load(readings: DataFrame) -> DataFrame:
     """Share and dense rank of each device's rows within its arrival day.
 
-    Rows are counted per ``(batch_date, device_id)`` with partial aggregation
-    first; the per-day window then ranks one row per device.
+    Rows are counted per ``(batch_date, device_id)`` with partial aggregation first. Ranks are those of the distinct
+    row counts of a day, which are few even when the fleet is large.
     """
     per_device = readings.groupBy("batch_date", "device_id").agg(F.count(F.lit(1)).alias("rows"))
+    levels = per_device.groupBy("batch_date", "rows").agg((F.count(F.lit(1)) * F.col("rows")).alias("level_rows"))
     day = Window.partitionBy("batch_date")
-    ranked = Window.partitionBy("batch_date").orderBy(F.col("rows").desc())
-    return per_device.select(
-        "batch_date", "device_id", "rows",
-        (F.col("rows") / F.sum("rows").over(day)).alias("share"),
-        F.dense_rank().over(ranked).cast("int").alias("rank"))
+    levels = (levels.withColumn("day_rows", F.sum("level_rows").over(day))
+              .withColumn("rank", F.dense_rank().over(day.orderBy(F.desc("rows"))).cast("int")))
+    return per_device.join(levels, ["batch_date", "rows"]).select(
+        "batch_date", "device_id", "rows", (F.col("rows") / F.col("day_rows")).alias("share"), "rank")
 
 
 def quarantine_by_reason(quarantine: DataFrame) -> DataFrame:
@@ -344,6 +347,23 @@ def quarantine_by_reason(quarantine: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("device_id").alias("devices"))
 
 
+def quarantine_recovered(classified: DataFrame) -> DataFrame:
+    """Quarantined reading keys that arrived valid in a later batch, with the delay in days.
+
+    ``classified`` is the output of ``classify_readings`` over many batches. The flagged keys are few beside the
+    readings, so they are reduced to one row each before they meet the valid rows.
+    """
+    key = ["device_id", "ts"]
+    flagged = (classified.where("device_id IS NOT NULL AND ts IS NOT NULL AND quarantine_reason IS NOT NULL")
+               .groupBy(*key).agg(F.min(F.struct("batch_date", "quarantine_reason")).alias("first")))
+    valid = classified.where("quarantine_reason IS NULL").select(*key, F.col("batch_date").alias("valid_on"))
+    days = F.datediff("recovered_on", "quarantined_on").alias("delay_days")
+    return (valid.join(flagged, key).where("valid_on > first.batch_date")
+            .groupBy(*key, "first").agg(F.min("valid_on").alias("recovered_on"))
+            .select(*key, "first.quarantine_reason", F.col("first.batch_date").alias("quarantined_on"), "recovered_on")
+            .withColumn("delay_days", days))
+
+
 def quality_trends(quality: DataFrame) -> DataFrame:
     """Per check: days by status, mean and maximum failure rate, and the worst day."""
     rate = F.col("failure_rate")

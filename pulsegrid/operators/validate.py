@@ -18,12 +18,13 @@ from pulsegrid.functions.columns import (
     LOOKBACK_DAYS, MIN_STEPS, VALID_RANGES, as_col, in_window, whole_minutes,
 )
 from pulsegrid.session import ensure_checkpoint_dir
+from pulsegrid.sources.landing import new_columns
 
 # Quarantine rules in the order they are tried; a row gets the first that holds.
 RULE_ORDER = ("null_key", "out_of_window", "orphan_device", "out_of_range")
 
 # Tie order among rows sharing a reading key within one batch: the smallest
-# heart rate wins, then steps, SpO2, battery and skin temperature, NULLs last.
+# heart rate wins, then steps, SpO2, battery and skin temperature, then columns new on landing, NULLs last.
 READING_TIE_ORDER = ("heart_rate", "steps", "spo2", "battery", "skin_temp")
 
 
@@ -86,8 +87,8 @@ def catalog_by_run(devices: DataFrame, run_days: DataFrame) -> DataFrame:
     return devices.join(mapping, "snapshot_date").drop("snapshot_date")
 
 
-# Orphan (batch day, device) pairs up to this many are broadcast to the rows; beyond, the join shuffles.
-ORPHAN_BROADCAST_ROWS = 2_000_000
+# Sides of up to this many short rows are broadcast; beyond, the join shuffles.
+BROADCAST_ROWS = 2_000_000
 
 
 def classify_readings(batch: DataFrame, known_devices: DataFrame,
@@ -103,7 +104,7 @@ def classify_readings(batch: DataFrame, known_devices: DataFrame,
     For a batch (not a stream) the catalog test runs at device-day grain: the
     distinct ``(batch_date, device_id)`` pairs (a partial aggregate, about one
     row per device and day) are anti-joined with the catalog and the orphan
-    pairs are checkpointed and counted. Up to ``ORPHAN_BROADCAST_ROWS`` of them
+    pairs are checkpointed and counted. Up to ``BROADCAST_ROWS`` of them
     are broadcast, so the readings themselves are never shuffled to be
     classified; beyond that the join falls back to a shuffle. A device sending
     a large share of all rows is a single pair. Streams join the catalog row
@@ -125,17 +126,17 @@ def classify_readings(batch: DataFrame, known_devices: DataFrame,
         pairs = keyed.select("batch_date", "_day", "device_id").where(F.col("device_id").isNotNull()).distinct()
         orphans = (pairs.join(known, ["_day", "device_id"], "left_anti")
                    .select("batch_date", "device_id", F.lit(True).alias("_orphan")))
-        joined = keyed.join(_bounded_broadcast(orphans), ["batch_date", "device_id"], "left")
+        joined = keyed.join(bounded_broadcast(orphans), ["batch_date", "device_id"], "left")
     rules = quarantine_rules(lookback_days)
     classified = joined.withColumn("quarantine_reason", reason_column(rules)).drop("_orphan", "_day")
     return classified.select(*batch.columns, "quarantine_reason")
 
 
-def _bounded_broadcast(small: DataFrame) -> DataFrame:
+def bounded_broadcast(small: DataFrame) -> DataFrame:
     """Checkpoint a side expected to be small and broadcast it only when its row count is within bounds."""
     ensure_checkpoint_dir(small.sparkSession)
     small = small.checkpoint(eager=True)
-    if small.count() <= ORPHAN_BROADCAST_ROWS:
+    if small.count() <= BROADCAST_ROWS:
         return F.broadcast(small)
     return small
 
@@ -146,14 +147,22 @@ def first_per_key(df: DataFrame, keys, order_by: list[Column]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def reading_tie_order(columns=READING_TIE_ORDER) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in columns]
+def reading_tie_order(readings: DataFrame | None = None) -> list[Column]:
+    """The tie order, with the new columns of ``readings`` last."""
+    extra = [] if readings is None else new_columns(readings)
+    return [F.col(c).asc_nulls_last() for c in (*READING_TIE_ORDER, *extra)]
 
 
 def valid_readings(classified: DataFrame) -> DataFrame:
     """Unflagged rows, deduplicated per ``(device_id, ts, batch_date)`` with the tie order."""
     valid = classified.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
-    return first_per_key(valid, ["device_id", "ts", "batch_date"], reading_tie_order())
+    return first_per_key(valid, ["device_id", "ts", "batch_date"], reading_tie_order(valid))
+
+
+def latest_readings(classified: DataFrame) -> DataFrame:
+    """Silver after the runs of all batches: of each key ever valid, the tie-order winner of its last valid batch."""
+    valid = classified.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
+    return first_per_key(valid, ["device_id", "ts"], [F.col("batch_date").desc(), *reading_tie_order(valid)])
 
 
 def quarantined_readings(classified: DataFrame) -> DataFrame:
@@ -176,7 +185,7 @@ def reading_versions(classified: DataFrame) -> DataFrame:
     """
     extra = [c for c in classified.columns if c not in ("quarantine_reason",)]
     valid = classified.where(F.col("quarantine_reason").isNull()).select(*extra)
-    ordered = Window.partitionBy("device_id", "ts").orderBy(F.col("batch_date"), *reading_tie_order())
+    ordered = Window.partitionBy("device_id", "ts").orderBy(F.col("batch_date"), *reading_tie_order(valid))
     winners = (valid.withColumn("_prev_batch", F.lag("batch_date").over(ordered))
                .where(F.col("_prev_batch").isNull() | (F.col("_prev_batch") != F.col("batch_date")))
                .drop("_prev_batch"))

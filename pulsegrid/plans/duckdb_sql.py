@@ -63,8 +63,7 @@ stats AS (
     SELECT runs.run_date AS batch_date,
            count(c.batch_date) AS batch_rows,
            count(*) FILTER (WHERE c.device_id IS NOT NULL AND c.ts IS NOT NULL) AS keyed_rows,
-           count(DISTINCT CASE WHEN c.device_id IS NOT NULL AND c.ts IS NOT NULL
-                               THEN c.device_id || '|' || CAST(c.ts AS VARCHAR) END) AS distinct_keys,
+           count(DISTINCT (c.device_id, c.ts)) FILTER (WHERE c.device_id IS NOT NULL AND c.ts IS NOT NULL) AS distinct_keys,
            count(*) FILTER (WHERE c.quarantine_reason = 'null_key') AS n_null_key,
            count(*) FILTER (WHERE c.quarantine_reason = 'out_of_range') AS n_out_of_range,
            count(*) FILTER (WHERE c.quarantine_reason = 'orphan_device') AS n_orphan_device,
@@ -464,3 +463,70 @@ SELECT project_id, day,
 FROM parts, latest
 WHERE day < latest.d - 90
 """
+
+QUARANTINE_RECOVERED_SQL = f"""
+WITH {_BASE},
+flagged AS (
+    SELECT device_id, ts, min(batch_date) AS quarantined_on, arg_min(quarantine_reason, batch_date) AS quarantine_reason
+    FROM classified WHERE device_id IS NOT NULL AND ts IS NOT NULL AND quarantine_reason IS NOT NULL
+    GROUP BY device_id, ts
+)
+SELECT f.device_id, f.ts, f.quarantine_reason, f.quarantined_on, min(v.batch_date) AS recovered_on,
+       CAST(min(v.batch_date) - f.quarantined_on AS INTEGER) AS delay_days
+FROM flagged f JOIN batch_valid v ON v.device_id = f.device_id AND v.ts = f.ts AND v.batch_date > f.quarantined_on
+GROUP BY f.device_id, f.ts, f.quarantine_reason, f.quarantined_on
+"""
+
+SESSION_VITALS_SQL = f"""
+WITH {_SESSIONS},
+silver AS ({SILVER_READINGS_SQL}),
+s AS (SELECT *, row_number() OVER () AS row_id FROM s_versions WHERE valid_to IS NULL)
+SELECT s.session_id, s.device_id, s.session_type, s.start_ts, s.end_ts, count(r.ts) AS readings,
+       avg(r.heart_rate) AS hr_avg, min(r.heart_rate) AS hr_min, max(r.heart_rate) AS hr_max,
+       CAST(sum(r.steps) AS BIGINT) AS steps
+FROM s LEFT JOIN silver r ON r.device_id = s.device_id AND r.ts >= s.start_ts AND r.ts < s.end_ts
+GROUP BY s.row_id, s.session_id, s.device_id, s.session_type, s.start_ts, s.end_ts
+"""
+
+SESSION_OVERLAPS_SQL = f"""
+WITH {_SESSIONS},
+s AS (
+    SELECT DISTINCT session_id, device_id, lower(trim(session_type)) AS session_type, start_ts, end_ts
+    FROM s_versions WHERE valid_to IS NULL AND device_id IS NOT NULL AND end_ts > start_ts
+),
+pairs AS (
+    SELECT a.device_id, a.session_type, CAST(greatest(a.start_ts, b.start_ts) AS DATE) AS day,
+           a.session_id AS id_a, b.session_id AS id_b,
+           epoch_us(least(a.end_ts, b.end_ts)) - epoch_us(greatest(a.start_ts, b.start_ts)) AS shared
+    FROM s a JOIN s b ON a.device_id = b.device_id AND a.session_type = b.session_type AND a.session_id < b.session_id
+                     AND a.start_ts < b.end_ts AND b.start_ts < a.end_ts
+)
+SELECT device_id, day, session_type, count(*) AS pairs,
+       list_sort(list_distinct(flatten(list([id_a, id_b])))) AS session_ids,
+       max(shared) // 60000000 AS longest_overlap_min
+FROM pairs GROUP BY device_id, day, session_type
+"""
+
+TABLE_QUERY_USAGE_SQL = """
+WITH named AS (
+    SELECT job_id, user_email, total_bytes_billed, creation_time, name,
+           user_email IS NULL OR NOT starts_with(user_email, 'pipeline-runner') AS manual
+    FROM (SELECT *, unnest(list_distinct(regexp_extract_all(query, '`([^`]*)`', 1))) AS name
+          FROM jobs WHERE job_type = 'QUERY' AND state = 'DONE')
+    WHERE regexp_full_match(name, '[^.\\s`]+[.][^.\\s`]+[.][^.\\s`]+')
+),
+billed AS (SELECT name, sum(b) AS b FROM (SELECT name, job_id, max(total_bytes_billed) AS b FROM named GROUP BY ALL) GROUP BY name),
+used AS (
+    SELECT name, count(DISTINCT job_id) AS queries, count(DISTINCT job_id) FILTER (WHERE manual) AS manual_queries,
+           count(DISTINCT user_email) FILTER (WHERE manual) AS users, max(creation_time) AS last_query
+    FROM named GROUP BY name
+),
+stored AS (
+    SELECT DISTINCT project_id || '.' || table_schema || '.' || table_name AS name FROM table_partitions
+    WHERE inventory_date = (SELECT max(inventory_date) FROM table_partitions)
+)
+SELECT split_part(name, '.', 1) AS project_id, split_part(name, '.', 2) AS table_schema, split_part(name, '.', 3) AS table_name,
+       stored.name IS NOT NULL AS stored, coalesce(queries, 0) AS queries, coalesce(manual_queries, 0) AS manual_queries,
+       coalesce(users, 0) AS users, CAST(coalesce(b, 0) AS BIGINT) AS bytes_billed, last_query
+FROM used JOIN billed USING (name) FULL JOIN stored USING (name)
+"""

@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import to_day
-from pulsegrid.operators import cost, dimensions, expect, faults, models, quality, reports, schema, tiering
+from pulsegrid.operators import cost, dimensions, expect, faults, models, quality, reports, schema, sessions, tiering
 from pulsegrid.operators.tiering import ARCHIVE_AFTER_DAYS, CHUNK_DAYS
-from pulsegrid.plans import archive, pipeline
+from pulsegrid.plans import archive, pipeline, retention
 from pulsegrid.plans.replay import History
 from pulsegrid.session import prepare, scratch_path
-from pulsegrid.sources.landing import latest_snapshot, read_table, stage_readings, write_landing
+from pulsegrid.sources.landing import (
+    SESSIONS_SCHEMA, latest_snapshot, new_columns, read_table, stage_readings, write_landing,
+)
 from pulsegrid.streaming import ingest
-from pulsegrid.sources.tables import read_or_none, replace_table, write_clustered
+from pulsegrid.sources.tables import read_or_none, replace_table, staged, write_clustered
 
 
 class Sources:
@@ -109,36 +111,39 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
     return Sources(spark, root).history.silver_readings
 
 
+def _silver_of_days(src: Sources, first, last, default_days: int) -> tuple:
+    """Silver readings of an inclusive range of event days (default: the last ``default_days``), with the range."""
+    last = to_day(last or src.history.last_event_day or dt.date(1970, 1, 1))
+    first = to_day(first or last - dt.timedelta(days=default_days - 1))
+    return src.history.between(first, last).silver_readings, first, last
+
+
 def device_week_summary(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
     """Average heart rate and total steps per device; default range: the last 7 event days."""
-    silver = _silver(spark, root)
-    first, last = reports.day_range(silver, first, last, default_days=7)
+    silver, first, last = _silver_of_days(Sources(spark, root), first, last, default_days=7)
     return reports.device_week_summary(silver, first, last)
 
 
 def device_daily_trend(spark: SparkSession, root: str, device_id: str = "D000000001",
                        first=None, last=None) -> DataFrame:
     """One device's average heart rate per day; default range: the last 30 event days."""
-    silver = _silver(spark, root)
-    first, last = reports.day_range(silver, first, last, default_days=30)
+    silver, first, last = _silver_of_days(Sources(spark, root), first, last, default_days=30)
     return reports.device_daily_trend(silver, device_id, first, last)
 
 
 def device_month_summary(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
     """Per-device month summary; default range: the calendar month of the latest event day."""
-    silver = _silver(spark, root)
+    history = Sources(spark, root).history
     if first is None or last is None:
-        latest = reports.last_event_day(silver)
-        if latest is not None:
-            month_first, month_last = reports.month_of(latest)
-            first = first or month_first
-            last = last or month_last
-    return reports.device_month_summary(silver, first, last)
+        month_first, month_last = reports.month_of(history.last_event_day or dt.date(1970, 1, 1))
+        first, last = first or month_first, last or month_last
+    return reports.device_month_summary(history.between(to_day(first), to_day(last)).silver_readings, first, last)
 
 
 def count_readings(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
     """Silver readings in an inclusive event-day range (default: all)."""
-    return reports.count_readings(_silver(spark, root), first, last)
+    history = Sources(spark, root).history.between(first and to_day(first), last and to_day(last))
+    return reports.count_readings(history.silver_readings, first, last)
 
 
 def _latest(df: DataFrame) -> DataFrame:
@@ -160,8 +165,7 @@ def city_activity(spark: SparkSession, root: str, first=None, last=None) -> Data
 def city_activity_from_silver(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
     """The city report recomputed from silver readings and sessions; default: the last 30 event days."""
     src = Sources(spark, root)
-    silver = src.history.silver_readings
-    first, last = reports.day_range(silver, first, last, default_days=30)
+    silver, first, last = _silver_of_days(src, first, last, default_days=30)
     return reports.city_activity_from_silver(silver, src.history.silver_sessions, _latest(src.devices),
                                              _latest(src.users), first, last)
 
@@ -221,6 +225,23 @@ def quarantine_by_reason(spark: SparkSession, root: str) -> DataFrame:
     return reports.quarantine_by_reason(Sources(spark, root).history.quarantine)
 
 
+def quarantine_recovered(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined reading keys that arrived valid in a later batch, with the delay."""
+    return reports.quarantine_recovered(Sources(spark, root).history.classified)
+
+
+def session_vitals(spark: SparkSession, root: str) -> DataFrame:
+    """Heart rate and steps during each silver session."""
+    history = Sources(spark, root).history
+    readings = staged(history.silver_readings.select("device_id", "ts", "heart_rate", "steps"), "vitals")
+    return sessions.session_vitals(staged(history.silver_sessions, "sessions"), readings)
+
+
+def session_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Silver sessions of one device and type that overlap in time, per device and day."""
+    return sessions.session_overlaps(staged(Sources(spark, root).history.silver_sessions, "sessions"))
+
+
 def quality_trends(spark: SparkSession, root: str) -> DataFrame:
     """Status counts and failure rates of each quality check over time."""
     return reports.quality_trends(Sources(spark, root).history.quality)
@@ -290,6 +311,12 @@ def top_costly_queries(spark: SparkSession, root: str, k: int = 20) -> DataFrame
     return cost.top_costly_queries(Sources(spark, root).jobs, k)
 
 
+def table_query_usage(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Queries, users and billed bytes of each warehouse table in a range of creation days (default: all)."""
+    src = Sources(spark, root)
+    return cost.table_query_usage(src.jobs, src.table_partitions, first, last)
+
+
 def failed_jobs_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Failed finished jobs per day, type and reason."""
     return cost.failed_jobs_by_reason(Sources(spark, root).jobs)
@@ -406,12 +433,12 @@ def load_dimensions(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return devices
 
 
-def _seed_lake(spark: SparkSession, src: Sources, lake: pipeline.Lakehouse, before) -> None:
+def _seed_lake(spark: SparkSession, src: Sources, lake: pipeline.Lakehouse, before=dt.date.max) -> None:
     """Write the state of every table after the daily runs of all arrival days before ``before``."""
     day = to_day(before)
     readings = src.readings.where(F.col("batch_date") < F.lit(day))
     sessions = src.sessions.where(F.col("batch_date") < F.lit(day))
-    history = History(readings, sessions, src.devices)
+    history = History(readings, sessions, src.devices).materialize()
     tables = {
         "silver_readings": (history.silver_readings.withColumn("event_date", F.to_date("ts")), "event_date"),
         "silver_readings_quarantine": (history.quarantine, "batch_date"),
@@ -419,6 +446,7 @@ def _seed_lake(spark: SparkSession, src: Sources, lake: pipeline.Lakehouse, befo
         "gold_data_quality_daily": (history.quality, "batch_date"),
         "gold_daily_user_metrics": (history.user_metrics, "metric_date"),
         "gold_device_health": (history.device_health, "metric_date"),
+        "gold_cost_daily": (cost.cost_daily(src.jobs, src.table_partitions).where(F.col("cost_date") < F.lit(day)), "cost_date"),
     }
     for name, (df, part) in tables.items():
         replace_table(df, lake.path(name), part)
@@ -493,7 +521,58 @@ def archive_cold_tier(spark: SparkSession, root: str, run_date=None, after_days:
     cold = read_or_none(spark, lake.path("cold_readings"))
     if cold is None:
         return spark.createDataFrame([], archive.COLD_SCHEMA)
-    return cold.select(*[f.name for f in archive.COLD_SCHEMA.fields])
+    return cold.select(*[f.name for f in archive.COLD_SCHEMA.fields], *new_columns(cold))
+
+
+def column_coverage(spark: SparkSession, readings: DataFrame, devices: DataFrame, column: str) -> DataFrame:
+    """Where a column of landing readings arrives: all ``rows`` and ``filled`` ones of each table that carries it.
+
+    Runs all daily loads on ``readings``, then the archive as of the latest arrival day, and apart from these a backfill
+    of the whole range. The column is also logged as a schema event.
+    """
+    no_sessions = spark.createDataFrame([], SESSIONS_SCHEMA)
+    history = History(readings, no_sessions, devices).materialize()
+    lake = _lake(spark, "new-column")
+    replace_table(history.schema_events, lake.path("schema_events"))
+    replace_table(history.quarantine, lake.path("silver_readings_quarantine"), "batch_date")
+    write_clustered(history.silver_readings.withColumn("event_date", F.to_date("ts")), lake.path("silver_readings"),
+                    "event_date", ["device_id", "ts"])
+    count = lambda name, table: (
+        (table if column in table.columns else table.withColumn(column, F.lit(None)))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count(column).alias("filled")).select(F.lit(name).alias("table_name"), "rows", "filled"))
+    found = staged(count("silver", lake.read("silver_readings"))
+                   .unionByName(count("quarantine", lake.read("silver_readings_quarantine"))), "coverage")
+    first, last = readings.agg(F.min("batch_date"), F.max("batch_date")).first()
+    if last is None:
+        return found
+    archive.run_archive(spark, lake.path("silver_readings"), lake.path("cold_readings"), last)
+    cold = lake.read("cold_readings")
+    whole = pipeline.as_one_batch(pipeline.Landing(readings, no_sessions, devices, None), first, last)
+    return (found.unionByName(count("cold", spark.createDataFrame([], archive.COLD_SCHEMA) if cold is None else cold))
+            .unionByName(count("backfill", whole.silver_readings)))
+
+
+def expire_old_days(spark: SparkSession, root: str, as_of=None, expire_days: int = retention.EXPIRE_DAYS) -> DataFrame:
+    """Drop days past their retention from all silver and gold tables (default: as of a year after the latest arrival day)."""
+    src = Sources(spark, root)
+    if as_of is None:
+        as_of = (src.readings.agg(F.max("batch_date")).first()[0] or dt.date(1970, 1, 1)) + dt.timedelta(days=365)
+    lake = _lake(spark, "expiry")
+    _seed_lake(spark, src, lake)
+    return retention.expire_old_days(lake, as_of, expire_days)
+
+
+def erase_user(spark: SparkSession, root: str, user_ids=None) -> DataFrame:
+    """Erase users from landing, silver, gold and cold tables (default: the smallest and the largest user id)."""
+    src = Sources(spark, root)
+    if user_ids is None:
+        user_ids = [u for u in src.users.agg(F.min("user_id"), F.max("user_id")).first() if u is not None]
+    lake = _lake(spark, "erasure")
+    _seed_lake(spark, src, lake)
+    latest = src.readings.agg(F.max("batch_date")).first()[0]
+    if latest is not None:
+        archive.run_archive(spark, lake.path("silver_readings"), lake.path("cold_readings"), latest)
+    return retention.erase_users(spark, _landing(src), lake, user_ids, scratch_path(spark, "landing"))
 
 
 def read_hot_and_cold(spark: SparkSession, root: str, first=None, last=None, columns=None,
@@ -516,7 +595,7 @@ def read_hot_and_cold(spark: SparkSession, root: str, first=None, last=None, col
 def _landing_folders(spark: SparkSession, src: Sources) -> str:
     """Lay the landing readings out as one folder per arrival day, the layout streams read."""
     root = scratch_path(spark, "landing")
-    write_landing(stage_readings(src.readings).repartition("batch_date"), root, "readings")
+    write_landing(stage_readings(src.readings), root, "readings")
     return f"{root}/readings"
 
 

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import EXPECTED_READINGS_PER_DAY, LOOKBACK_DAYS, event_day
 from pulsegrid.operators import metrics, quality, schema, validate
-from pulsegrid.session import ensure_checkpoint_dir
-from pulsegrid.sources.landing import stage_readings, stage_sessions
+from pulsegrid.sources.landing import new_columns, stage_readings, stage_sessions
+from pulsegrid.sources.tables import staged
 
 SILVER_READINGS_COLUMNS = ("device_id", "ts", "heart_rate", "steps", "spo2", "battery", "skin_temp",
                            "batch_date", "loaded_at")
@@ -61,6 +61,27 @@ class History:
         self.lookback_days = lookback_days
         self.loaded_at = loaded_at
         self.expected_per_day = expected_per_day
+        self.stored = False
+
+    def between(self, first, last) -> "History":
+        """The history of readings with an event day in ``[first, last]``; either bound may be None.
+
+        A reading's fate depends on its own key alone, so silver readings of a range come out the same, but only
+        that range is read from landing.
+        """
+        rows = self.landing_readings
+        if first is not None:
+            rows = rows.where(F.col("ts") >= F.lit(first).cast("timestamp"))
+        if last is not None:
+            rows = rows.where(F.col("ts") < F.date_add(F.lit(last), 1).cast("timestamp"))
+        part = History(rows, self.landing_sessions, self.devices, self.lookback_days, self.loaded_at, self.expected_per_day)
+        part.run_day_list, part.catalog_days = self.run_day_list, self.catalog_days
+        return part
+
+    @cached_property
+    def last_event_day(self):
+        """The latest event day of silver readings, found without deduplicating them."""
+        return self.classified.where(F.col("quarantine_reason").isNull()).agg(F.max(event_day("ts"))).first()[0]
 
     # ------------------------------------------------------------ runs and catalog
     @cached_property
@@ -100,13 +121,15 @@ class History:
 
     @cached_property
     def silver_readings(self) -> DataFrame:
-        current = validate.current_silver(self.versions)
-        return validate.stamp_batch(current, loaded_at=self.loaded_at).select(*SILVER_READINGS_COLUMNS)
+        current = validate.current_silver(self.versions) if self.stored else validate.latest_readings(self.classified)
+        return validate.stamp_batch(current, loaded_at=self.loaded_at).select(
+            *SILVER_READINGS_COLUMNS, *new_columns(self.readings))
 
     @cached_property
     def quarantine(self) -> DataFrame:
         flagged = validate.quarantined_readings(self.classified)
-        return validate.stamp_batch(flagged, loaded_at=self.loaded_at).select(*QUARANTINE_COLUMNS)
+        return validate.stamp_batch(flagged, loaded_at=self.loaded_at).select(
+            *QUARANTINE_COLUMNS, *new_columns(self.readings))
 
     @cached_property
     def session_versions(self) -> DataFrame:
@@ -145,23 +168,23 @@ class History:
         The failed days are a day list; they are collected once so the gold
         plans join a literal table instead of re-running the quality checks.
         """
-        failed = set(validate.distinct_days(self.gate, "batch_date"))
+        failed = set(validate.distinct_days(quality.blocked_days(self.readings), "batch_date"))
         spark = self.readings.sparkSession
         return spark.createDataFrame([(d,) for d in self.run_day_list if d not in failed], "run_date date")
 
     def materialize(self) -> "History":
-        """Checkpoint the classified batches and the per-device-day version statistics.
+        """Store the classified batches and the versions of readings and sessions as Parquet.
 
         For jobs that write several tables from one history (a backfill, a
-        rebuild), the shared intermediates are written once to the cluster's
-        checkpoint directory instead of being recomputed per table; the
-        checkpoint also cuts the lineage, so a lost executor re-reads them
-        instead of recomputing from landing.
+        rebuild), the shared intermediates are written once under the cluster's
+        checkpoint directory instead of being recomputed per table; that also
+        cuts the lineage, so a lost executor re-reads them instead of
+        recomputing from landing.
         """
-        ensure_checkpoint_dir(self.readings.sparkSession)
-        self.classified = self.classified.checkpoint(eager=True)
-        self.versions = self.versions.checkpoint(eager=True)
-        self.session_versions = self.session_versions.checkpoint(eager=True)
+        self.classified = staged(self.classified, "classified")
+        self.versions = staged(self.versions, "versions")
+        self.session_versions = staged(self.session_versions, "session-versions")
+        self.stored = True
         return self
 
     # ------------------------------------------------------------ gold

@@ -64,6 +64,9 @@ SCHEMAS = {
 ARRIVAL_COLUMN = {"readings": "batch_date", "sessions": "batch_date",
                   "devices": "snapshot_date", "users": "snapshot_date"}
 
+# Columns that the pipeline adds to readings.
+STAMPS = ("quarantine_reason", "valid_to", "loaded_at", "archived_at", "event_date")
+
 # Measures stored as int32 on landing and widened on read.
 READING_MEASURES = ("heart_rate", "steps", "spo2", "battery")
 READING_KEY = ("device_id", "ts")
@@ -100,6 +103,12 @@ def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = True) -> Dat
     return df.select(*cols)
 
 
+def new_columns(readings: DataFrame) -> list[str]:
+    """Columns of a readings table that are neither declared nor added by the pipeline: those new on landing."""
+    known = {f.name.lower() for f in READINGS_SCHEMA.fields} | set(STAMPS)
+    return [c for c in readings.columns if c.lower() not in known]
+
+
 def stage_readings(readings: DataFrame, first_day=None, last_day=None) -> DataFrame:
     """Staged landing readings of an inclusive range of arrival days.
 
@@ -153,10 +162,12 @@ def write_landing(df: DataFrame, root: str, entity: str) -> None:
 
     Only the arrival days present in ``df`` are replaced (dynamic partition
     overwrite), so a rerun of a day replaces that day and leaves the others.
+    Rows are split by day and key, so a large day is written by many tasks.
     """
     arrival = ARRIVAL_COLUMN[entity]
+    keys = [f.name for f in SCHEMAS[entity].fields[:2]]
     (df.withColumnRenamed(arrival, "dt")
-       .repartition("dt")
+       .repartitionByRange("dt", *keys)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("compression", "zstd")

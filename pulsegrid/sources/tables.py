@@ -18,6 +18,8 @@ writer per table is assumed, as for the daily job.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,13 @@ def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
         raise
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read back, which cuts its lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Truncate and load: the table becomes exactly ``df``."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -72,10 +81,31 @@ def overwrite_partition(spark: SparkSession, df: DataFrame, path: str, day_col:
 
 
 def purge_days(spark: SparkSession, path: str, day_col: str, days, schema) -> None:
-    """Empty whole day partitions (the table keeps an empty folder for each)."""
-    empty = spark.createDataFrame([], schema)
-    for day in days:
-        overwrite_partition(spark, empty.withColumn(day_col, F.lit(day)), path, day_col, day)
+    """Empty whole day partitions (the table keeps an empty folder for each), several at a time."""
+    empty = spark.createDataFrame([], schema).coalesce(1)
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda day: overwrite_partition(spark, empty, path, day_col, day), days))
+
+
+def remove_rows(spark: SparkSession, path: str, day_col: str, mark: Callable[[DataFrame], DataFrame],
+                cluster_by: list[str]) -> list:
+    """Delete rows from a day-partitioned table; only days that hold such rows are rewritten, and returned.
+
+    ``mark`` adds the boolean column ``_doomed`` to the table. Days that lose all rows are left empty.
+    """
+    table = read_or_none(spark, path)
+    if table is None:
+        return []
+    marked = mark(table)
+    touched = [r[0] for r in marked.where("_doomed").select(day_col).distinct().collect()]
+    if not touched:
+        return []
+    kept = staged(marked.where(F.col(day_col).isin(touched) & ~F.col("_doomed")).select(*table.columns), "kept-rows")
+    filled = {r[0] for r in kept.select(day_col).distinct().collect()}
+    if filled:
+        write_clustered(kept, path, day_col, cluster_by)
+    purge_days(spark, path, day_col, [d for d in touched if d not in filled], table.drop(day_col).schema)
+    return touched
 
 
 def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: list[str], day_col: str,
@@ -84,8 +114,8 @@ def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: list[s
 
     Stored rows with ``day_col >= scope_first`` (the window start) can match;
     matched rows are replaced, other source rows are inserted. A day whose last
-    row moves to another day is left empty. Returns the rewritten days. The rewrite is staged under the checkpoint directory and
-    then swapped in, so a failure before the swap leaves the table unchanged
+    row moves to another day is left empty. Returns the rewritten days. The
+    rewrite is staged under the checkpoint directory and then swapped in, so a failure before the swap leaves the table unchanged
     and a rerun with the same source produces the same table.
     """
     target = read_or_none(spark, path)
@@ -103,9 +133,7 @@ def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: list[s
             .where(F.col("_match").isNull() | (F.col(day_col) < F.lit(scope_first) if scope_first else F.lit(False)))
             .drop("_match"))
     merged = kept.unionByName(source, allowMissingColumns=True)
-    staged = scratch_path(spark, "upsert")
-    merged.write.mode("overwrite").partitionBy(day_col).parquet(staged)
-    merged = spark.read.schema(merged.schema).parquet(staged)
+    merged = staged(merged, "upsert")
     write_clustered(merged, path, day_col, cluster_by or keys)
     filled = {r[0] for r in merged.select(day_col).distinct().collect()}
     purge_days(spark, path, day_col, [d for d in touched if d not in filled], target.drop(day_col).schema)

@@ -40,6 +40,8 @@ def _normalize(frame: pd.DataFrame) -> pd.DataFrame:
 def _normalize_value(value):
     import datetime as dt
 
+    if hasattr(value, "__len__") and not isinstance(value, (str, bytes)):
+        return str(list(value))
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -34,6 +34,10 @@ PAIRS = [
     (jobs.session_duration_stats, sql.SESSION_DURATION_STATS_SQL),
     (jobs.count_readings, sql.COUNT_READINGS_SQL),
     (jobs.archive_plan, sql.ARCHIVE_PLAN_SQL),
+    (jobs.quarantine_recovered, sql.QUARANTINE_RECOVERED_SQL),
+    (jobs.session_vitals, sql.SESSION_VITALS_SQL),
+    (jobs.session_overlaps, sql.SESSION_OVERLAPS_SQL),
+    (jobs.table_query_usage, sql.TABLE_QUERY_USAGE_SQL),
 ]
 
 
@@ -43,6 +47,6 @@ def test_job_matches_duckdb(spark, request, tables, job, statement):
     root = request.getfixturevalue(tables)
     actual = spark_frame(job(spark, root))
     expected = duckdb_frame(root, statement)
-    assert len(expected) > 0 or job is jobs.quality_gate
+    assert len(expected) > 0 or job in (jobs.quality_gate, jobs.quarantine_recovered)
     problem = frames_match(actual, expected)
     assert problem is None, problem
