@@ -25,7 +25,7 @@ from pulsegrid.sources.landing import (
     SESSIONS_SCHEMA, latest_snapshot, new_columns, read_table, stage_readings, write_landing,
 )
 from pulsegrid.streaming import ingest
-from pulsegrid.sources.tables import read_or_none, replace_table, staged, write_clustered
+from pulsegrid.sources.tables import read_or_none, replace_table, replace_tables, staged, write_clustered
 
 
 class Sources:
@@ -448,9 +448,8 @@ def _seed_lake(spark: SparkSession, src: Sources, lake: pipeline.Lakehouse, befo
         "gold_device_health": (history.device_health, "metric_date"),
         "gold_cost_daily": (cost.cost_daily(src.jobs, src.table_partitions).where(F.col("cost_date") < F.lit(day)), "cost_date"),
     }
-    for name, (df, part) in tables.items():
-        replace_table(df, lake.path(name), part)
-    replace_table(history.schema_events, lake.path("schema_events"))
+    tables["schema_events"] = (history.schema_events, None)
+    replace_tables({lake.path(name): table for name, table in tables.items()})
     present = []
     for table_name, landing in (("readings", readings), ("sessions", sessions)):
         cols = [c for c in landing.columns if c != "batch_date"]

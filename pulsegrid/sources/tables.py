@@ -56,6 +56,12 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None) ->
     writer.parquet(path)
 
 
+def replace_tables(tables: dict[str, tuple[DataFrame, str | None]]) -> None:
+    """Truncate and load several independent tables side by side, given as ``path: (rows, partition column)``."""
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda item: replace_table(item[1][0], item[0], item[1][1]), tables.items()))
+
+
 def write_clustered(df: DataFrame, path: str, day_col: str, cluster_by: list[str]) -> None:
     """Write day partitions with rows sorted by the cluster keys inside each day.
 
@@ -82,7 +88,8 @@ def overwrite_partition(spark: SparkSession, df: DataFrame, path: str, day_col:
 
 def purge_days(spark: SparkSession, path: str, day_col: str, days, schema) -> None:
     """Empty whole day partitions (the table keeps an empty folder for each), several at a time."""
-    empty = spark.createDataFrame([], schema).coalesce(1)
+    # A range without rows needs no Python worker, unlike a DataFrame made from an empty list.
+    empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(lambda day: overwrite_partition(spark, empty, path, day_col, day), days))
 
