@@ -7,9 +7,12 @@ for selection, the probability of reaching a wanted grade.
 
 from __future__ import annotations
 
+from itertools import chain
+from zlib import crc32
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.frames import map_texts
@@ -18,26 +21,42 @@ FEATURES = 1 << 18
 #: Graded documents that the model is fitted on, at most about this many, chosen by a hash of their id.
 FIT_ROWS = 16_000
 PREFIX_CHARS = 5
+#: Words whose features a task remembers, and the length of the longest of them.
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 40
 #: Features in fewer documents of the sample have weight 0.
 RARE = 5
 #: Steps of the fit, their size, and the pull of weights towards 0.
 STEPS, RATE, DECAY = 100, 0.05, 1e-3
 
 
-def features(text: Column) -> Column:
-    """Distinct hashed features of a text.
+class WordFeatures(dict):
+    """Hashed features of a word, remembered for the words met last: its lower-case form, its first letters, and how it
+    ends and whether it is in capitals."""
+
+    def __missing__(self, word: str) -> tuple[int, int, int]:
+        lower = word.lower()
+        found = (_hashed(0, lower.rstrip(".,;:!?")), _hashed(1, lower[:PREFIX_CHARS]),
+                 _hashed(2, f"{word[-2:]}{word.upper() == word}"))
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = found
+        return found
+
+
+def _hashed(kind: int, value: str) -> int:
+    return crc32(value.encode("utf-8", "surrogatepass"), kind) % FEATURES
+
 
-    Its lower-case words, their first letters, how words end and whether they are capitals, and the order of
-    magnitude of its length, which stands in for the words that a short text lacks.
+def features(text: str | None, known: WordFeatures) -> np.ndarray:
+    """Distinct hashed features of a text: those of its words, and the order of magnitude of its length.
+
+    The length stands in for the words that a short text lacks. A null text is like an empty one.
     """
-    hashed = lambda kind, value: F.pmod(F.xxhash64(F.lit(kind), value), F.lit(FEATURES)).cast("int")
-    tokens = F.split(F.coalesce(text, F.lit("")), r"\s+")
-    lower = F.transform(tokens, F.lower)
-    return F.array_distinct(F.concat(
-        F.transform(lower, lambda w: hashed(0, F.rtrim(w, F.lit(".,;:!?")))),
-        F.transform(lower, lambda w: hashed(1, F.substring(w, 1, PREFIX_CHARS))),
-        F.transform(tokens, lambda w: hashed(2, F.concat(F.right(w, F.lit(2)), (F.upper(w) == w).cast("string")))),
-        F.array(hashed(3, F.floor(F.log2(F.size(tokens)))))))
+    words = (text or "").split()
+    found = set(chain.from_iterable(map(known.__getitem__, set(words))))
+    found.add(_hashed(3, str(len(words).bit_length())))
+    return np.fromiter(found, np.int32, len(found))
 
 
 def _sums(weights: np.ndarray, flat: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -99,15 +118,19 @@ def fit(graded: DataFrame, n_grades: int, id_col: str = "doc_id", text_col: str
     graded = graded.where(F.col(grade_col).between(0, n_grades - 1))
     share = min(1.0, FIT_ROWS / max(1, graded.count()))
     sample = (graded.where(F.pmod(F.xxhash64(F.lit("grades"), F.col(id_col)), F.lit(1_000_000)) < share * 1_000_000)
-              .select(F.lit(0).alias("all"), F.col(id_col).alias("id"), features(F.col(text_col)).alias("features"),
+              .select(F.lit(0).alias("all"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                       F.col(grade_col).cast("int").alias("grade")))
 
+    def start():
+        known = WordFeatures()
+        return lambda texts: [[features(text, known) for text in texts]]
+
     def run(frame):
         frame = frame.sort_values(["id", "grade"])
         weights, cuts = fit_ordinal(list(frame["features"]), frame["grade"].to_numpy(), n_grades)
         return pd.DataFrame({"weights": [weights.astype(np.float32)], "cuts": [cuts]})
 
-    fitted = sample.groupBy("all").applyInPandas(run, "weights array<float>, cuts array<double>").first()
+    fitted = map_texts(sample, "text", "features array<int>", start).groupBy("all").applyInPandas(run, "weights array<float>, cuts array<double>").first()
     if fitted is None:
         even = np.arange(1, n_grades) / n_grades
         return np.zeros(FEATURES), np.log(even / (1 - even))
@@ -123,13 +146,13 @@ def grade_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], wante
     weights, cuts = model
 
     def start():
-        def work(lists):
-            ends = np.cumsum([len(v) for v in lists])
-            flat = np.concatenate([np.asarray(v, np.int64) for v in lists]) if len(lists) else np.zeros(0, np.int64)
-            above = _logistic(_sums(weights, flat, ends.astype(np.int64))[:, None] - cuts)
+        known = WordFeatures()
+
+        def work(texts):
+            sums = np.array([weights[features(text, known)].sum() for text in texts])
+            above = _logistic(sums[:, None] - cuts)
             return [above.sum(axis=1), above[:, wanted - 1]]
         return work
 
-    graded = map_texts(docs.withColumn(text_col, features(F.col(text_col))), text_col,
-                       "expected_grade double, p_wanted double", start)
+    graded = map_texts(docs, text_col, "expected_grade double, p_wanted double", start)
     return graded.withColumn("kept", F.col("p_wanted") >= 0.5)
