@@ -163,6 +163,14 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert got["c"]["headers"] == {"etag": "W/\"1\"", "content-type": "text/html", "age": "7"}
 
 
+def test_unlabelled_documents_with_letters_are_kept(spark):
+    docs = spark.createDataFrame([(1, "Plain words", None), (2, "слова", None), (3, "12 !?", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     kept = docs
