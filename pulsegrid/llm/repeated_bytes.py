@@ -5,7 +5,8 @@ to ``LENGTH`` bytes, and those that can be equal are dealt to the same task. Nei
 smallest 24-gram (by hash) is the same make a *run*, and equal windows lie in runs of the same gram. Documents are cut
 into blocks by ranges of their id, and three passes follow:
 
-1. Each block sends one number for each distinct run. A run that an earlier block has too is covered at once.
+1. Each block sends two hashes for each distinct run, one of its gram and one of all its bytes. A run that an earlier
+   block has too is covered at once.
 2. Only where runs share their gram but not all bytes, the bytes themselves are sent. Their suffixes are put into
    buckets of equal first 8 bytes, and the buckets are refined by the identifiers of the buckets 8, 16 and 18 bytes
    further on, each round using those of the last, until suffixes in one bucket agree in 50 bytes.
@@ -31,7 +32,7 @@ WIDTH = RUN + LENGTH - 1
 #: Text that one task holds at a time.
 BLOCK_BYTES = 8 << 20
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
-_LOW, _HALF = np.uint64(0xFFFFFFFF), np.uint64(32)
+_HALF = np.uint64(32)
 
 
 def _eights(text: bytes) -> np.ndarray:
@@ -42,13 +43,13 @@ def _eights(text: bytes) -> np.ndarray:
     return four[:-4] | (four[4:] << _HALF)
 
 
-def find_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, lengths in windows and keys of a text's runs; none if it is shorter than a window.
+def find_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, lengths in windows, keys and grams of a text's runs; none if it is shorter than a window.
 
-    The upper half of a key is a hash of the gram, the lower half one of all bytes of the run.
+    A key is a hash of all bytes of the run in 64 bits, a gram one of its smallest 24-gram in 32 bits.
     """
     if len(text) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint32)
     eights = _eights(text)
     n = len(text) - GRAM + 1
     least = (eights[:n] * _A) ^ (eights[8:n + 8] * _B) ^ (eights[16:] * _C)
@@ -69,7 +70,7 @@ def find_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for at in range(0, WIDTH, 8):
         whole = (whole ^ eights[np.minimum(starts + at, last)]) * _B
         whole ^= whole >> _HALF
-    return starts, lengths, ((least[starts] * _C) >> _HALF << _HALF) | (whole & _LOW)
+    return starts, lengths, whole, ((least[starts] * _C) >> _HALF).astype(np.uint32)
 
 
 class Block:
@@ -81,14 +82,14 @@ class Block:
         self.texts = table.column("text").to_pylist()
         runs = [find_runs(t) for t in self.texts]
         self.sizes = np.array([len(r[0]) for r in runs], np.int64)
-        self.starts, self.lengths, self.keys = (np.concatenate([r[i] for r in runs]) for i in range(3))
+        self.starts, self.lengths, self.keys, self.grams = (np.concatenate([r[i] for r in runs]) for i in range(4))
         self.docs = np.repeat(np.arange(len(runs)), self.sizes)
         self.distinct, self.first = np.unique(self.keys, return_index=True)
 
 
-def _by_part(keys: np.ndarray, parts: int):
-    """Places of the keys that each part gets; keys of the same gram go to the same part."""
-    part = ((keys >> _HALF) * _A >> np.uint64(40)) % np.uint64(parts)
+def _by_part(hashes: np.ndarray, parts: int):
+    """Places of the hashes that each part gets; equal hashes go to the same part."""
+    part = (hashes.astype(np.uint64) * _A >> np.uint64(40)) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
     used, at = np.unique(part[order], return_index=True)
     return zip(used.tolist(), np.split(order, at[1:]))
@@ -98,25 +99,30 @@ def _u64(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(v, np.uint64) for v in column.to_pylist() if v is not None]
 
 
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(v for v in column.to_pylist() if v is not None), kind)
+
+
 def _announce(parts: int):
     """Pass 1 of a block: its distinct runs."""
     def run(table: pa.Table) -> pa.Table:
         block, number = Block(table), table.column("block")[0].as_py()
-        rows = [(part, number, block.distinct[at].tobytes()) for part, at in _by_part(block.distinct, parts)]
+        grams = block.grams[block.first]
+        rows = [(part, number, block.distinct[at].tobytes(), grams[at].tobytes()) for part, at in _by_part(grams, parts)]
         return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([r[1] for r in rows], pa.int32()),
-                         "keys": pa.array([r[2] for r in rows], pa.binary())})
+                         "keys": pa.array([r[2] for r in rows], pa.binary()), "grams": pa.array([r[3] for r in rows], pa.binary())})
     return run
 
 
 def _compare(table: pa.Table) -> pa.Table:
     """Which runs an earlier block has (``covered``), and which must be compared by their bytes (``unclear``)."""
     lists = _u64(table.column("keys"))
-    keys = np.concatenate(lists)
+    keys, grams = np.concatenate(lists), _joined(table.column("grams"), np.uint32)
     blocks = np.repeat(table.column("block").to_numpy(), [len(v) for v in lists])
-    order = np.lexsort((blocks, keys))
-    keys, blocks = keys[order], blocks[order]
-    first = np.concatenate(([True], keys[1:] != keys[:-1]))
-    grams = keys[first] >> _HALF
+    order = np.lexsort((blocks, keys, grams))
+    keys, grams, blocks = keys[order], grams[order], blocks[order]
+    first = np.concatenate(([True], (grams[1:] != grams[:-1]) | (keys[1:] != keys[:-1])))
+    grams = grams[first]
     same = grams[1:] == grams[:-1]
     unclear = np.zeros(len(keys), bool)
     unclear[np.flatnonzero(first)[np.concatenate(([False], same)) | np.concatenate((same, [False]))]] = True
@@ -140,7 +146,7 @@ def _send_bytes(parts: int):
             strings = np.zeros((len(at), WIDTH), np.uint8)
             for i, (doc, start, length) in enumerate(zip(block.docs[at], block.starts[at], block.lengths[at] + LENGTH - 1)):
                 strings[i, :length] = np.frombuffer(block.texts[doc], np.uint8, length, start)
-            for part, some in _by_part(block.keys[at], parts):
+            for part, some in _by_part(block.grams[at], parts):
                 rows.append((part, number, block.keys[at][some].tobytes(), block.ids[block.docs[at]][some].tobytes(),
                              block.lengths[at][some].astype(np.uint8).tobytes(), strings[some].tobytes()))
         columns = list(zip(*rows)) or [[]] * 6
@@ -238,7 +244,7 @@ def cut_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .select("id", "text", F.col("block").cast("int").alias("block")))
 
     by_block = rows.groupBy("block")
-    told = staged(by_block.applyInArrow(_announce(parts), "part int, block int, keys binary")
+    told = staged(by_block.applyInArrow(_announce(parts), "part int, block int, keys binary, grams binary")
                   .groupBy("part").applyInArrow(_compare, "block int, covered binary, unclear binary"), "shared-runs")
     sent = by_block.cogroup(told.groupBy("block")).applyInArrow(
         _send_bytes(parts), "part int, block int, keys binary, ids binary, lengths binary, strings binary")

@@ -141,6 +141,19 @@ def test_repeated_passages_are_cut_as_defined(spark, monkeypatch, block_bytes):
     assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in cut} == _without_repeats(rows)
 
 
+def test_keys_of_runs_with_the_same_gram_differ_in_both_halves():
+    rnd = np.random.default_rng(6)
+    passage = rnd.integers(97, 123, 80, dtype=np.uint8).tobytes()
+    runs = {}
+    for _ in range(200):
+        text = passage + rnd.integers(97, 123, 26, dtype=np.uint8).tobytes()
+        for start, length, key, gram in zip(*repeated_bytes.find_runs(text)):
+            runs.setdefault(int(gram), {})[text[start:start + length + repeated_bytes.LENGTH - 1]] = int(key)
+    most = max(runs.values(), key=len)
+    assert len(most) > 100
+    assert len({key >> 32 for key in most.values()}) == len({key & 0xFFFFFFFF for key in most.values()}) == len(most)
+
+
 def test_suffix_buckets_tell_fifty_bytes_apart():
     rnd = np.random.default_rng(2)
     strings = rnd.integers(97, 99, (40, repeated_bytes.WIDTH), dtype=np.uint8)
