@@ -9,7 +9,8 @@ into blocks by ranges of their id, and three passes follow:
    block has too is covered at once.
 2. Only where runs share their gram but not all bytes, the bytes themselves are sent. Their suffixes are put into
    buckets of equal first 8 bytes, and the buckets are refined by the identifiers of the buckets 8, 16 and 18 bytes
-   further on, each round using those of the last, until suffixes in one bucket agree in 50 bytes.
+   further on, each round using those of the last, until suffixes in one bucket agree in 50 bytes. Runs of one gram
+   meet in one task; where a gram has very many runs, their windows are dealt by their own bytes instead.
 3. Each block marks what is covered and cuts it out.
 
 However often a passage occurs, it is sent once for each block that has it.
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +33,11 @@ RUN = LENGTH - GRAM + 1
 WIDTH = RUN + LENGTH - 1
 #: Text that one task holds at a time.
 BLOCK_BYTES = 8 << 20
+#: Different runs of one gram that are compared in one task; the windows of more are dealt to all tasks.
+GRAM_RUNS = 20_000
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _HALF = np.uint64(32)
+_NEVER = np.iinfo(np.int64).max
 
 
 def _eights(text: bytes) -> np.ndarray:
@@ -86,6 +91,27 @@ class Block:
         self.docs = np.repeat(np.arange(len(runs)), self.sizes)
         self.distinct, self.first = np.unique(self.keys, return_index=True)
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Places of the first runs with these keys, in order of the documents."""
+        return np.sort(self.first[np.isin(self.distinct, keys)])
+
+    def run_bytes(self, at: np.ndarray) -> np.ndarray:
+        """The bytes of some runs, one row for each, filled up with zeros."""
+        strings = np.zeros((len(at), WIDTH), np.uint8)
+        for i, (doc, start, length) in enumerate(zip(self.docs[at], self.starts[at], self.lengths[at] + LENGTH - 1)):
+            strings[i, :length] = np.frombuffer(self.texts[doc], np.uint8, length, start)
+        return strings
+
+    def windows(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The windows of some runs: which of the runs, place in it, bytes and a hash of these."""
+        run, place = np.nonzero(np.arange(RUN) < self.lengths[at][:, None])
+        strings = np.lib.stride_tricks.sliding_window_view(self.run_bytes(at), LENGTH, axis=1)[run, place]
+        hashes = np.zeros(len(run), np.uint64)
+        for column in np.pad(strings, ((0, 0), (0, -LENGTH % 8))).view(np.uint64).T:
+            hashes = (hashes ^ column) * _B
+            hashes ^= hashes >> _HALF
+        return run, place, strings, hashes
+
 
 def _by_part(hashes: np.ndarray, parts: int):
     """Places of the hashes that each part gets; equal hashes go to the same part."""
@@ -115,43 +141,50 @@ def _announce(parts: int):
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """Which runs an earlier block has (``covered``), and which must be compared by their bytes (``unclear``)."""
+    """Which runs an earlier block has (``covered``), and which must be compared by their bytes.
+
+    The latter are ``unclear``, or ``crowded`` if their gram has more than ``GRAM_RUNS`` different runs.
+    """
     lists = _u64(table.column("keys"))
     keys, grams = np.concatenate(lists), _joined(table.column("grams"), np.uint32)
     blocks = np.repeat(table.column("block").to_numpy(), [len(v) for v in lists])
     order = np.lexsort((blocks, keys, grams))
     keys, grams, blocks = keys[order], grams[order], blocks[order]
-    first = np.concatenate(([True], (grams[1:] != grams[:-1]) | (keys[1:] != keys[:-1])))
-    grams = grams[first]
-    same = grams[1:] == grams[:-1]
-    unclear = np.zeros(len(keys), bool)
-    unclear[np.flatnonzero(first)[np.concatenate(([False], same)) | np.concatenate((same, [False]))]] = True
-    told = np.flatnonzero(~first | unclear)
+    other = grams[1:] != grams[:-1]
+    first = np.concatenate(([True], other | (keys[1:] != keys[:-1])))
+    gram = np.concatenate(([0], np.cumsum(other)))
+    runs = np.where(first, np.bincount(gram[first])[gram], 0)  # different runs of the gram, told once for each run
+    told = np.flatnonzero(~first | (runs > 1))
     told = told[np.argsort(blocks[told], kind="stable")]
     used, at = np.unique(blocks[told], return_index=True)
     groups = np.split(told, at[1:]) if len(told) else []
+    sets = {"covered": ~first, "unclear": (runs > 1) & (runs <= GRAM_RUNS), "crowded": runs > GRAM_RUNS}
     return pa.table({"block": pa.array(used, pa.int32()),
-                     "covered": pa.array([keys[g[~first[g]]].tobytes() for g in groups], pa.binary()),
-                     "unclear": pa.array([keys[g[first[g]]].tobytes() for g in groups], pa.binary())})
+                     **{name: pa.array([keys[g[chosen[g]]].tobytes() for g in groups], pa.binary()) for name, chosen in sets.items()}})
 
 
 def _send_bytes(parts: int):
-    """Pass 2 of a block: the bytes of unclear runs, with the first document that has them."""
+    """Pass 2 of a block: the bytes of unclear runs and of the windows of crowded ones, with the first document that has them."""
     def run(table: pa.Table, told: pa.Table) -> pa.Table:
         rows = []
-        unclear = np.concatenate([np.zeros(0, np.uint64), *_u64(told.column("unclear"))])
-        if table.num_rows and len(unclear):
+        unclear, crowded = (_joined(told.column(name), np.uint64) for name in ("unclear", "crowded"))
+        if table.num_rows and len(unclear) + len(crowded):
             block, number = Block(table), table.column("block")[0].as_py()
-            at = block.first[np.isin(block.distinct, unclear)]
-            strings = np.zeros((len(at), WIDTH), np.uint8)
-            for i, (doc, start, length) in enumerate(zip(block.docs[at], block.starts[at], block.lengths[at] + LENGTH - 1)):
-                strings[i, :length] = np.frombuffer(block.texts[doc], np.uint8, length, start)
-            for part, some in _by_part(block.grams[at], parts):
-                rows.append((part, number, block.keys[at][some].tobytes(), block.ids[block.docs[at]][some].tobytes(),
-                             block.lengths[at][some].astype(np.uint8).tobytes(), strings[some].tobytes()))
-        columns = list(zip(*rows)) or [[]] * 6
-        kinds = {"part": pa.int32(), "block": pa.int32(), "keys": pa.binary(), "ids": pa.binary(), "lengths": pa.binary(),
-                 "strings": pa.binary()}
+            at = block.find(unclear)
+            sets = [(False, block.grams[at], block.keys[at], at, block.lengths[at], block.run_bytes(at))]
+            if len(crowded):
+                at = block.find(crowded)
+                own, _, strings, hashes = block.windows(at)
+                hashes, new = np.unique(hashes, return_index=True)
+                sets.append((True, hashes, hashes, at[own[new]], np.ones(len(new)), strings[new]))
+            for single, dealt_by, keys, at, lengths, strings in sets:
+                ids = block.ids[block.docs[at]]
+                for part, some in _by_part(dealt_by, parts):
+                    rows.append((part, number, single, keys[some].tobytes(), ids[some].tobytes(),
+                                 lengths[some].astype(np.uint8).tobytes(), strings[some].tobytes()))
+        columns = list(zip(*rows)) or [[]] * 7
+        kinds = {"part": pa.int32(), "block": pa.int32(), "single": pa.bool_(), "keys": pa.binary(), "ids": pa.binary(),
+                 "lengths": pa.binary(), "strings": pa.binary()}
         return pa.table({name: pa.array(v, kind) for (name, kind), v in zip(kinds.items(), columns)})
     return run
 
@@ -171,34 +204,47 @@ def refine(strings: np.ndarray) -> np.ndarray:
 
 
 def _sort_suffixes(table: pa.Table) -> pa.Table:
-    """For each window of the unclear runs the smallest id of a document that has it."""
+    """For each window of the unclear runs, or each single window, the smallest id of a document that has it."""
     counts = [len(v) // 8 for v in table.column("keys").to_pylist()]
-    joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    ids, lengths = joined("ids", np.int64), joined("lengths", np.uint8)
-    buckets = refine(joined("strings", np.uint8).reshape(-1, WIDTH))
-    real = np.arange(RUN) < lengths[:, None]
-    least = np.full(int(buckets.max()) + 1, np.iinfo(np.int64).max)
+    ids, lengths = _joined(table.column("ids"), np.int64), _joined(table.column("lengths"), np.uint8)
+    width = 1 if table.column("single")[0].as_py() else RUN
+    buckets = refine(_joined(table.column("strings"), np.uint8).reshape(-1, width + LENGTH - 1))
+    real = np.arange(width) < lengths[:, None]
+    least = np.full(int(buckets.max()) + 1, _NEVER)
     np.minimum.at(least, buckets[real], np.repeat(ids, lengths))
-    least = np.where(real, least[buckets], np.iinfo(np.int64).max)
-    return pa.table({"block": table.column("block"), "keys": table.column("keys"),
+    least = np.where(real, least[buckets], _NEVER)
+    return pa.table({"block": table.column("block"), "single": table.column("single"), "keys": table.column("keys"),
                      "least": pa.array([v.tobytes() for v in np.split(least, np.cumsum(counts)[:-1])], pa.binary())})
 
 
+def _least_ids(block: Block, told: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the runs compared by their bytes, and the smallest id of a document with each of their windows."""
+    runs, windows = (told.filter(pc.equal(told.column("single"), single)) for single in (False, True))
+    keys, least = _joined(runs.column("keys"), np.uint64), _joined(runs.column("least"), np.int64).reshape(-1, RUN)
+    if windows.num_rows:
+        at = block.find(_joined(told.column("crowded"), np.uint64))
+        run, place, _, hashes = block.windows(at)
+        known, ids = _joined(windows.column("keys"), np.uint64), _joined(windows.column("least"), np.int64)
+        order = np.argsort(known)
+        crowded = np.full((len(at), RUN), _NEVER)
+        crowded[run, place] = ids[order[np.searchsorted(known[order], hashes)]]
+        keys, least = np.concatenate((keys, block.keys[at])), np.concatenate((least, crowded))
+    order = np.argsort(keys)
+    return keys[order], least[order]
+
+
 def _cut(docs: pa.Table, told: pa.Table) -> pa.Table:
     """Pass 3 of a block: its documents without what is covered."""
     if not docs.num_rows:
         return pa.table({n: pa.array([], t) for n, t in _RESULT.items()})
-    none = np.zeros(0, np.uint64)
     block = Block(docs)
-    covered = np.isin(block.distinct, np.concatenate([none, *_u64(told.column("covered"))]))
+    covered = np.isin(block.distinct, _joined(told.column("covered"), np.uint64))
     run = np.searchsorted(block.distinct, block.keys)
     whole = covered[run] | (block.ids[block.docs[block.first]][run] < block.ids[block.docs])
     # Runs compared by their bytes: the smallest id of a document that has each of their windows.
-    keys = np.concatenate([none, *_u64(told.column("keys"))])
-    least = np.frombuffer(b"".join(v for v in told.column("least").to_pylist() if v is not None), np.int64).reshape(-1, RUN)
-    order = np.argsort(keys)
+    keys, least = _least_ids(block, told)
     compared = np.flatnonzero(np.isin(block.keys, keys) & ~whole)
-    least = least[order[np.searchsorted(keys[order], block.keys[compared])]]
+    least = least[np.searchsorted(keys, block.keys[compared])]
     at, window = np.nonzero(least < block.ids[block.docs[compared]][:, None])
     # All covered stretches, as (document, start, length), in order of the documents.
     docs_of = np.concatenate((block.docs[whole], block.docs[compared[at]]))
@@ -245,11 +291,12 @@ def cut_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     by_block = rows.groupBy("block")
     told = staged(by_block.applyInArrow(_announce(parts), "part int, block int, keys binary, grams binary")
-                  .groupBy("part").applyInArrow(_compare, "block int, covered binary, unclear binary"), "shared-runs")
+                  .groupBy("part").applyInArrow(_compare, "block int, covered binary, unclear binary, crowded binary"), "shared-runs")
     sent = by_block.cogroup(told.groupBy("block")).applyInArrow(
-        _send_bytes(parts), "part int, block int, keys binary, ids binary, lengths binary, strings binary")
-    compared = sent.groupBy("part").applyInArrow(_sort_suffixes, "block int, keys binary, least binary")
-    told = told.select("block", "covered").unionByName(compared, allowMissingColumns=True)
+        _send_bytes(parts), "part int, block int, single boolean, keys binary, ids binary, lengths binary, strings binary")
+    compared = sent.groupBy("part", "single").applyInArrow(
+        _sort_suffixes, "block int, single boolean, keys binary, least binary")
+    told = told.select("block", "covered", "crowded").unionByName(compared, allowMissingColumns=True)
     cut = by_block.cogroup(told.groupBy("block")).applyInArrow(
         _cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return cut.select(F.when(F.col("id") != largest, F.col("id")).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")

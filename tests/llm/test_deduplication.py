@@ -126,9 +126,10 @@ def _without_repeats(rows):
     return out
 
 
-@pytest.mark.parametrize("block_bytes", [8 << 20, 2_000])
-def test_repeated_passages_are_cut_as_defined(spark, monkeypatch, block_bytes):
+@pytest.mark.parametrize("block_bytes, gram_runs", [(8 << 20, 20_000), (2_000, 20_000), (2_000, 3)])
+def test_repeated_passages_are_cut_as_defined(spark, monkeypatch, block_bytes, gram_runs):
     monkeypatch.setattr(repeated_bytes, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(repeated_bytes, "GRAM_RUNS", gram_runs)
     rnd = random.Random(3)
     base = [" ".join(rnd.choice(["the", "of", "né", "a", "xyz", "longer"]) for _ in range(rnd.randint(1, 90))) for _ in range(20)]
     rows = list(enumerate(base))
