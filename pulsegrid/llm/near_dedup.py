@@ -5,6 +5,9 @@ far. A sketch takes the few k-mers of smallest hash and keeps them in text order
 line with their edit similarity, not just their sets of k-mers. Texts that share one of several sketches are
 candidates; an alignment within a band around the diagonal then counts the k-mers that stand in the same order in
 both, and their share decides.
+
+Many texts may share a sketch and still differ, as form letters do. They all meet one of them, the centre, and those
+that are not like it are grouped anew by the k-mers that the centre lacks, until each group is small or of one kind.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ KMER_WORDS = 5
 SIMILARITY = 0.8
 #: Sketches per text and k-mers in each. At a similarity of 0.8 all sketches of a pair differ once in 40,000 times.
 SKETCHES, SKETCH_KMERS = 20, 3
-#: Texts before it in its bucket that a text is compared with, besides the bucket's centre.
+#: Texts before it in its group that a text is compared with, besides the centre. In groups of one more, all pairs are.
 NEIGHBOURS = 3
 _ODD = (np.random.default_rng(5).integers(1, 2**63, (2, SKETCHES), dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
@@ -96,14 +99,43 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return same / (total - same)
 
 
+def lacking(words: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """K-mers of a text that the centre lacks, given word hashes: the first ones by hash.
+
+    Two similar texts have at least ``SIMILARITY`` of their k-mers in common, so among the first of the rest and one
+    more there is a common one, whatever order is used for both.
+    """
+    runs = labelled(kmers(words))
+    return np.setdiff1d(runs, labelled(kmers(centre)))[:int(len(runs) * (1 - SIMILARITY)) + 2].view(np.int64)
+
+
+def _meetings(groups: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of the texts ``rep`` of groups ``key`` to compare; ``side`` tells the centre of a large group.
+
+    It is 1 for ``a``, 2 for ``b`` and 0 if all pairs of the group are there.
+    """
+    centres = groups.groupBy("key").agg(F.max(F.struct("meets", "rep"))["rep"].alias("centre"), F.count("*").alias("size"))
+    # Parts keep a large group from ending in one task; its texts are told apart by their centre, not by these neighbours.
+    part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("size") / 10_000))
+    order = Window.partitionBy("key", part).orderBy("n", F.xxhash64("rep", "key"))
+    others = F.array(F.col("centre"), *[F.lag("rep", k).over(order) for k in range(1, NEIGHBOURS + 1)])
+    large = (F.col("size") > NEIGHBOURS + 1) & (F.col("other") == F.col("centre"))
+    return (groups.join(centres, "key").withColumn("others", others)
+            .select("rep", "centre", "size", F.explode(F.array_distinct("others")).alias("other")).where("rep != other")
+            .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b"),
+                    F.when(~large, 0).when(F.col("other") < F.col("rep"), 1).otherwise(2).alias("side"))
+            .groupBy("a", "b").agg(F.max("side").alias("side")))
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``group_id`` of every row: the smallest id of its group of near-duplicates.
 
     Texts are compared as lower-case words without punctuation. Two texts are linked from a similarity of 0.8,
     and groups are the connected texts. Texts without words, null ones included, are alone. Rows that share an
-    id count as one document. First, equal word sequences are folded into one representative. In each bucket of
-    a sketch, representatives are compared with the bucket's centre, the text that meets most others over all
-    its buckets, and with their nearest neighbours, so a group of any size gives a few pairs for each text.
+    id count as one document. First, equal word sequences are folded into one representative. Those that share a
+    sketch are a group. In a large group they are compared with its centre, the text that meets most others over all
+    its groups, and those with a k-mer in common that the centre lacks are a group of the next round, unless all of
+    them are like the centre. A centre is in none of the groups that follow from it, so the rounds end.
     """
     hashes = F.transform(words(F.col(text_col)), lambda w: F.xxhash64(w))
 
@@ -121,33 +153,35 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     copies = (sketched.where("n > 0").select("id", *same).join(classes.select("rep", *same), same)
               .where("id != rep").select(F.col("id").alias("a"), F.col("rep").alias("b")))
 
-    buckets = classes.select("rep", "n", F.posexplode("sketches").alias("i", "sketch"))
-    sizes = buckets.groupBy("i", "sketch").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = staged(buckets.join(sizes, ["i", "sketch"]), "buckets")
-    meets = buckets.groupBy("rep").agg(F.sum("size").alias("meets"))
-    buckets = buckets.join(meets, "rep")
-    centres = buckets.groupBy("i", "sketch").agg(F.max(F.struct("meets", "rep"))["rep"].alias("centre"))
-    part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("size") / 10_000))
-    order = Window.partitionBy("i", "sketch", part).orderBy("n", F.xxhash64("rep", "i"))
-    others = F.array(F.col("centre"), *[F.lag("rep", k).over(order) for k in range(1, NEIGHBOURS + 1)])
-    pairs = (buckets.join(centres, ["i", "sketch"]).withColumn("others", others)
-             .select("rep", F.explode(F.array_distinct("others")).alias("other"))
-             .where("rep != other").select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct())
-    pairs = staged(pairs, "pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    chosen = staged(texts.join(broadcast_if_small(staged(wanted, "wanted")), "id", "left_semi"), "candidates")
+    buckets = classes.select("rep", "n", F.posexplode("sketches").alias("i", "sketch")).select("rep", "n", F.xxhash64("i", "sketch").alias("key"))
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = staged(buckets.join(sizes, "key"), "buckets")
+    known = staged(buckets.groupBy("rep", "n").agg(F.sum("size").alias("meets")), "known")
+    chosen = staged(texts.join(broadcast_if_small(known.select(F.col("rep").alias("id"))), "id", "left_semi"), "candidates")
 
-    def verify(frames):
+    def compare(frames):
         for frame in frames:
-            alike = [aligned_similarity(x, y) >= SIMILARITY for x, y in zip(frame["words_a"], frame["words_b"])]
-            yield frame.loc[alike, ["a", "b"]]
+            pairs = list(zip(frame.pop("words_a"), frame.pop("words_b"), frame["side"]))
+            frame["alike"] = [aligned_similarity(x, y) >= SIMILARITY for x, y, _ in pairs]
+            frame["fresh"] = [lacking(y, x) if side == 1 else lacking(x, y) if side == 2 else [] for x, y, side in pairs]
+            yield frame[["a", "b", "side", "alike", "fresh"]]
 
     kind = dict(docs.dtypes)[id_col]
-    links = (pairs.join(chosen.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
-             .join(chosen.select(F.col("id").alias("b"), F.col("words").alias("words_b")), "b")
-             .mapInPandas(verify, f"a {kind}, b {kind}"))
-    groups = components(staged(links.unionByName(copies), "near-links"))
+    links, grouped = copies, buckets.select("rep", "key")
+    while not grouped.isEmpty():
+        pairs = staged(_meetings(grouped.join(known, "rep")), "pairs")
+        met = staged(pairs.join(chosen.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
+                     .join(chosen.select(F.col("id").alias("b"), F.col("words").alias("words_b")), "b")
+                     .mapInPandas(compare, f"a {kind}, b {kind}, side int, alike boolean, fresh array<bigint>"), "met")
+        links = links.unionByName(met.where("alike").select("a", "b"))
+        around = met.where("side > 0").select(F.expr("if(side = 1, a, b)").alias("centre"), F.expr("if(side = 1, b, a)").alias("rep"),
+                                              "alike", "fresh")
+        fresh = (around.join(around.where("not alike").select("centre").distinct(), "centre", "left_semi")
+                 .select("centre", "rep", "alike", F.explode("fresh").alias("kmer"))
+                 .select("rep", "alike", F.xxhash64("centre", "kmer").alias("key")))
+        mixed = fresh.groupBy("key").agg(F.count("*").alias("size"), F.min("alike").alias("alike")).where("size > 1 and not alike")
+        grouped = staged(fresh.select("rep", "key").join(mixed.select("key"), "key"), "grouped")
+    groups = components(staged(links, "near-links"))
     ids = sketched.select("id").distinct()
     return (ids.join(groups.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("group_id")))

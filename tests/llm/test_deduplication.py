@@ -75,6 +75,16 @@ def test_near_copies_of_one_text_form_one_group_with_that_text_as_centre(spark):
     assert near_dedup.drop_near_copies(_docs(spark, rows)).count() == 1
 
 
+def test_near_copies_among_form_letters_are_found(spark):
+    rnd = random.Random(9)
+    form, rows = _text(rnd, 100), []  # letters share the form: 0.76 alike, and 0.83 if they share five more words
+    for i in range(1000):
+        start = _text(rnd, 5)
+        rows += [(2 * i + k, f"{form} {start} {_text(rnd, 10)}") for k in range(2 if i < 100 else 1)]
+    got = {r["doc_id"]: r["group_id"] for r in near_dedup.near_groups(_docs(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
 def test_alignment_minds_the_order_of_passages():
     a = np.arange(1, 400)
     assert near_dedup.aligned_similarity(a, a) == 1
