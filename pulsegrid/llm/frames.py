@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,6 +14,8 @@ from pulsegrid.session import scratch_path
 
 #: Rows of one or two numbers that may be sent to every executor: about 100 MB as a hash table.
 BROADCAST_ROWS = 2_000_000
+#: Text that a Python function gets at once. Its word arrays take about ten times as much.
+PIECE_BYTES = 8 << 20
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,21 +54,54 @@ def bound(value: Column, body) -> Column:
 
 
 def map_texts(docs: DataFrame, text_col: str, schema: str, start) -> DataFrame:
-    """Run a Python function over the column ``text_col`` and put its results beside the other columns of ``docs``.
+    """``map_arrays`` for functions that take the values as a list."""
+    def work_on_lists():
+        work = start()
+        return lambda values: work(values.to_pylist())
+    return map_arrays(docs, text_col, schema, work_on_lists)
 
-    ``start()`` is called once per task and returns a function from a list of values to a list of columns, one
-    for each field of the DDL ``schema``, each with one entry per value.
+
+def map_arrays(docs: DataFrame, col: str, schema: str, start, most_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Run a Python function over the column ``col`` and put its results beside the other columns of ``docs``.
+
+    ``start()`` is called once per task and returns a function from an Arrow array to a list of columns, one for each
+    field of the DDL ``schema``, each with one entry per value. It gets at most ``most_bytes`` at once, or a single
+    value. A result takes the place of a column of the same name.
     """
-    kept = [c for c in docs.columns if c != text_col]
     fields = StructType.fromDDL(schema)
+    kept = [c for c in docs.columns if c != col and c not in fields.names]
     out = StructType([docs.schema[c] for c in kept] + fields.fields)
 
     def run(batches):
         work, types = start(), to_arrow_schema(fields)
-        for batch in batches:
-            made = work(batch.column(text_col).to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in kept] + [pa.array(v, f.type) for v, f in zip(made, types)],
-                names=[*kept, *types.names])
-
-    return docs.mapInArrow(run, out)
+        for whole in batches:
+            for batch in _pieces(whole, col, most_bytes):
+                made = [v if isinstance(v, pa.Array) else pa.array(v, f.type) for v, f in zip(work(batch.column(col)), types)]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *made], names=[*kept, *types.names])
+
+    return docs.select(*kept, col).mapInArrow(run, out)
+
+
+def _pieces(batch: pa.RecordBatch, col: str, most_bytes: int):
+    """``batch`` in slices whose values of ``col`` take up to ``most_bytes``, or one row."""
+    values = batch.column(col)
+    if pa.types.is_list(values.type):
+        sizes = pc.multiply(pc.list_value_length(values), 8)
+    else:
+        sizes = pc.binary_length(values)
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(values):
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
+def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of some texts in order, parted by ASCII white space, and the number of words of each; null has none."""
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words = split.flatten()
+    filled = pc.binary_length(words).to_numpy() > 0
+    before = np.concatenate(([0], np.cumsum(filled)))
+    return words.filter(pa.array(filled)), np.diff(before[split.offsets.to_numpy() - split.offsets[0].as_py()])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm import (
-    decontaminate, exact_dedup, html_text, language, mixing, near_dedup, quality, repeated_bytes, token_counts,
+    decontaminate, exact_dedup, html_text, language, mixing, near_dedup, quality, repeated_bytes, simhash, token_counts,
 )
 from pulsegrid.llm.frames import staged, table
 
@@ -89,3 +89,9 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one that stays."""
     groups = near_dedup.near_groups(table(spark, root, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+
+
+def link_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the smallest id among all that its links lead to."""
+    groups = simhash.group_by_fingerprint(table(spark, root, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
