@@ -6,27 +6,30 @@ line with their edit similarity, not just their sets of k-mers. Texts that share
 candidates; an alignment within a band around the diagonal then counts the k-mers that stand in the same order in
 both, and their share decides.
 
-Many texts may share a sketch and still differ, as form letters do. They all meet one of them, the centre, and those
-that are not like it are grouped anew by the k-mers that the centre lacks, until each group is small or of one kind.
+Many texts may share a sketch and still differ, as form letters do. All pairs of a small group are compared. In a large
+one all texts meet one of them, the centre, and if some are not like it, the group is split by the k-mers that the centre
+lacks, rarest first, until each group is small or of one kind. Text that all of them share makes no new groups then.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.components import components
-from pulsegrid.llm.frames import broadcast_if_small, map_texts, staged, without_ids, words
+from pulsegrid.llm.frames import broadcast_if_small, map_arrays, staged, without_ids, words
 
 KMER_WORDS = 5
 SIMILARITY = 0.8
 #: Sketches per text and k-mers in each. At a similarity of 0.8 all sketches of a pair differ once in 40,000 times.
 SKETCHES, SKETCH_KMERS = 20, 3
-#: Texts before it in its group that a text is compared with, besides the centre. In groups of one more, all pairs are.
-NEIGHBOURS = 3
+#: Up to this many texts of a group are all compared with each other; in a larger one each with the centre and with
+#: some before it in order of length.
+SMALL_GROUP, NEIGHBOURS = 16, 3
 _ODD = (np.random.default_rng(5).integers(1, 2**63, (2, SKETCHES), dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
 
@@ -61,15 +64,16 @@ def sketches(hashes: np.ndarray) -> np.ndarray:
     if not len(runs):
         return np.zeros(0, np.int64)
     few = min(SKETCH_KMERS, len(runs))
-    least = np.empty((SKETCHES, few), np.int64)
-    for i in range(SKETCHES):
-        mixed = (runs ^ _ODD[0, i]) * _ODD[1, i]
-        mixed ^= mixed >> np.uint64(32)
-        least[i] = np.argpartition(mixed, few - 1)[:few]
     out = np.zeros(SKETCHES, np.uint64)
-    for column in runs[np.sort(least)].T:
-        out = (out ^ column) * np.uint64(0x165667B19E3779F9)
-        out ^= out >> np.uint64(31)
+    # A few sketches at a time where the text is long, so that their mixed hashes stay small.
+    step = max(1, min(SKETCHES, (1 << 18) // len(runs)))
+    for at in range(0, SKETCHES, step):
+        mixed = (runs ^ _ODD[0, at:at + step, None]) * _ODD[1, at:at + step, None]
+        mixed ^= mixed >> np.uint64(32)
+        least = np.sort(np.argpartition(mixed, few - 1, axis=1)[:, :few], axis=1)
+        for column in runs[least].T:
+            out[at:at + step] = (out[at:at + step] ^ column) * np.uint64(0x165667B19E3779F9)
+            out[at:at + step] ^= out[at:at + step] >> np.uint64(31)
     return out.view(np.int64)
 
 
@@ -99,14 +103,14 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return same / (total - same)
 
 
-def lacking(words: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    """K-mers of a text that the centre lacks, given word hashes: the first ones by hash.
+def lacking(words: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, int]:
+    """K-mers of a text that the centre lacks, given word hashes, and how many of these to look at.
 
-    Two similar texts have at least ``SIMILARITY`` of their k-mers in common, so among the first of the rest and one
-    more there is a common one, whatever order is used for both.
+    Two similar texts have at least ``SIMILARITY`` of their k-mers in common. So in any order of all k-mers, one that they
+    share is among so many first ones of both texts.
     """
     runs = labelled(kmers(words))
-    return np.setdiff1d(runs, labelled(kmers(centre)))[:int(len(runs) * (1 - SIMILARITY)) + 2].view(np.int64)
+    return np.setdiff1d(runs, labelled(kmers(centre))).view(np.int64), int(len(runs) * (1 - SIMILARITY)) + 1
 
 
 def _meetings(groups: DataFrame) -> DataFrame:
@@ -115,75 +119,94 @@ def _meetings(groups: DataFrame) -> DataFrame:
     It is 1 for ``a``, 2 for ``b`` and 0 if all pairs of the group are there.
     """
     centres = groups.groupBy("key").agg(F.max(F.struct("meets", "rep"))["rep"].alias("centre"), F.count("*").alias("size"))
+    large = F.col("size") > SMALL_GROUP
     # Parts keep a large group from ending in one task; its texts are told apart by their centre, not by these neighbours.
     part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("size") / 10_000))
     order = Window.partitionBy("key", part).orderBy("n", F.xxhash64("rep", "key"))
-    others = F.array(F.col("centre"), *[F.lag("rep", k).over(order) for k in range(1, NEIGHBOURS + 1)])
-    large = (F.col("size") > NEIGHBOURS + 1) & (F.col("other") == F.col("centre"))
+    before = [F.lag(F.struct("rep", "n"), k).over(order) for k in range(1, SMALL_GROUP)]
+    others = F.when(large, F.array(*before[:NEIGHBOURS])).otherwise(F.array(*before))
+    # A text is at least 0.8 times as long as one that it is like.
+    near = F.transform(F.filter("others", lambda o: o["n"] + KMER_WORDS >= SIMILARITY * F.col("n")), lambda o: o["rep"])
+    is_centre = large & (F.col("other") == F.col("centre"))
     return (groups.join(centres, "key").withColumn("others", others)
+            .withColumn("others", F.when(large, F.array_append(near, F.col("centre"))).otherwise(near))
             .select("rep", "centre", "size", F.explode(F.array_distinct("others")).alias("other")).where("rep != other")
             .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b"),
-                    F.when(~large, 0).when(F.col("other") < F.col("rep"), 1).otherwise(2).alias("side"))
+                    F.when(~is_centre, 0).when(F.col("other") < F.col("rep"), 1).otherwise(2).alias("side"))
             .groupBy("a", "b").agg(F.max("side").alias("side")))
 
 
+def _split(met: DataFrame) -> DataFrame:
+    """New groups ``key`` of the texts ``rep`` around centres that not all of them are like, by k-mers that these lack."""
+    around = met.where("side > 0").select(F.expr("if(side = 1, a, b)").alias("centre"), F.expr("if(side = 1, b, a)").alias("rep"),
+                                          "alike", "fresh", "most")
+    unlike = around.where("not alike").select("centre").distinct()
+    runs = (around.join(unlike, "centre", "left_semi").withColumn("left", F.size("fresh") - F.col("most"))
+            .select("centre", "rep", "left", "alike", F.explode("fresh").alias("kmer")))
+    # K-mers of one text, or only of texts like the centre, link nothing new, but they count among the first ones.
+    shared = (runs.groupBy("centre", "kmer").agg(F.count("*").alias("size"), F.min("alike").alias("alike"))
+              .where("size > 1 and not alike").drop("alike"))
+    of_text = Window.partitionBy("centre", "rep")
+    first = (runs.join(shared, ["centre", "kmer"])
+             .withColumns({"place": F.row_number().over(of_text.orderBy("size", "kmer")), "kept": F.count("*").over(of_text)})
+             .where("place <= kept - left").select("rep", F.xxhash64("centre", "kmer").alias("key")))
+    return first.join(first.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key"), "key")
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``group_id`` of every row: the smallest id of its group of near-duplicates.
+    """``id_col`` and ``group_id`` of every document: the smallest id of its group of near-duplicates.
 
     Texts are compared as lower-case words without punctuation. Two texts are linked from a similarity of 0.8,
     and groups are the connected texts. Texts without words, null ones included, are alone. Rows that share an
-    id count as one document. First, equal word sequences are folded into one representative. Those that share a
-    sketch are a group. In a large group they are compared with its centre, the text that meets most others over all
-    its groups, and those with a k-mer in common that the centre lacks are a group of the next round, unless all of
-    them are like the centre. A centre is in none of the groups that follow from it, so the rounds end.
+    id count as one document, and rows without an id are left out. First, equal word sequences are folded into one
+    representative. Those that share a sketch are a group. In a large group they are compared with its centre, the text
+    that meets most others over all its groups, and if some are not like the centre, those with a k-mer in common that it
+    lacks are a group of the next round. A centre is in none of the groups that follow from it, so the rounds end.
     """
     hashes = F.transform(words(F.col(text_col)), lambda w: F.xxhash64(w))
 
     def start():
         def work(values):
-            arrays = [np.array(v, np.int64) for v in values]
-            return [[sketches(v).tolist() for v in arrays]]
+            numbers, ends = values.values.to_numpy(), values.offsets.to_numpy()
+            return [[sketches(numbers[a:b]) for a, b in zip(ends[:-1], ends[1:])]]
         return work
 
     texts = docs.select(F.col(id_col).alias("id"), hashes.alias("words")).where(F.col("id").isNotNull())
     keyed = texts.select("id", F.size("words").alias("n"), F.xxhash64("words").alias("h1"), F.hash("words").alias("h2"), "words")
-    sketched = staged(map_texts(keyed, "words", "sketches array<bigint>", start), "sketches")
+    sketched = staged(map_arrays(keyed, "words", "sketches array<bigint>", start), "sketches")
     same = ["n", "h1", "h2"]
-    classes = staged(sketched.where("n > 0").groupBy(*same).agg(F.min("id").alias("rep"), F.first("sketches").alias("sketches")), "texts")
-    copies = (sketched.where("n > 0").select("id", *same).join(classes.select("rep", *same), same)
-              .where("id != rep").select(F.col("id").alias("a"), F.col("rep").alias("b")))
+    classes = staged(sketched.where("n > 0").groupBy(*same).agg(F.min("id").alias("rep"), F.first("sketches").alias("sketches"),
+                                                                F.count("*").alias("rows")), "texts")
 
     buckets = classes.select("rep", "n", F.posexplode("sketches").alias("i", "sketch")).select("rep", "n", F.xxhash64("i", "sketch").alias("key"))
     sizes = buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     buckets = staged(buckets.join(sizes, "key"), "buckets")
     known = staged(buckets.groupBy("rep", "n").agg(F.sum("size").alias("meets")), "known")
-    chosen = staged(texts.join(broadcast_if_small(known.select(F.col("rep").alias("id"))), "id", "left_semi"), "candidates")
+    chosen = staged(texts.join(broadcast_if_small(known.select(F.col("rep").alias("id"))), "id", "left_semi")
+                    .dropDuplicates(["id"]), "candidates")
 
     def compare(frames):
         for frame in frames:
             pairs = list(zip(frame.pop("words_a"), frame.pop("words_b"), frame["side"]))
             frame["alike"] = [aligned_similarity(x, y) >= SIMILARITY for x, y, _ in pairs]
-            frame["fresh"] = [lacking(y, x) if side == 1 else lacking(x, y) if side == 2 else [] for x, y, side in pairs]
-            yield frame[["a", "b", "side", "alike", "fresh"]]
+            missing = [lacking(y, x) if side == 1 else lacking(x, y) if side == 2 else ([], 0) for x, y, side in pairs]
+            frame["fresh"], frame["most"] = [m[0] for m in missing], [m[1] for m in missing]
+            yield frame[["a", "b", "side", "alike", "fresh", "most"]]
 
     kind = dict(docs.dtypes)[id_col]
-    links, grouped = copies, buckets.select("rep", "key")
-    while not grouped.isEmpty():
+    links, grouped = [], buckets.select("rep", "key")
+    while not links or not grouped.isEmpty():
         pairs = staged(_meetings(grouped.join(known, "rep")), "pairs")
         met = staged(pairs.join(chosen.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
                      .join(chosen.select(F.col("id").alias("b"), F.col("words").alias("words_b")), "b")
-                     .mapInPandas(compare, f"a {kind}, b {kind}, side int, alike boolean, fresh array<bigint>"), "met")
-        links = links.unionByName(met.where("alike").select("a", "b"))
-        around = met.where("side > 0").select(F.expr("if(side = 1, a, b)").alias("centre"), F.expr("if(side = 1, b, a)").alias("rep"),
-                                              "alike", "fresh")
-        fresh = (around.join(around.where("not alike").select("centre").distinct(), "centre", "left_semi")
-                 .select("centre", "rep", "alike", F.explode("fresh").alias("kmer"))
-                 .select("rep", "alike", F.xxhash64("centre", "kmer").alias("key")))
-        mixed = fresh.groupBy("key").agg(F.count("*").alias("size"), F.min("alike").alias("alike")).where("size > 1 and not alike")
-        grouped = staged(fresh.select("rep", "key").join(mixed.select("key"), "key"), "grouped")
-    groups = components(staged(links, "near-links"))
-    ids = sketched.select("id").distinct()
-    return (ids.join(groups.withColumnRenamed("node", "id"), "id", "left")
+                     .mapInPandas(compare, f"a {kind}, b {kind}, side int, alike boolean, fresh array<bigint>, most int"), "met")
+        links.append(met.where("alike").select("a", "b"))
+        grouped = staged(_split(met), "grouped")
+    # Equal texts follow their representative. Only texts in company need a look-up.
+    groups = (classes.join(components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "rep"), "rep", "left").where("component is not null or rows > 1")
+              .select(*same, F.coalesce("component", "rep").alias("component")))
+    return (sketched.select("id", *same).join(broadcast_if_small(staged(groups, "text-groups")), same, "left")
+            .groupBy("id").agg(F.min("component").alias("component"))
             .select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("group_id")))
 
 
