@@ -27,22 +27,33 @@ SIBLINGS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "
 OUTSIDE = frozenset("""aside button canvas datalist dialog footer form head iframe input menu nav noscript object script
 search select style svg template textarea""".split())
 OUTSIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
+BROKEN_TAG = re.compile(r"<[a-zA-Z/!?]")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+def _names(words: str) -> re.Pattern:
+    return re.compile(rf"(^|[\s_-])({words})([\s_-]|\d*$)", re.I)
+
+
 #: Words in classes and ids that mark such parts.
-OUTSIDE_NAMES = re.compile(
-    r"(^|[\s_-])(ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|social|"
-    r"sponsored|sponsor|subscribe|toolbar|widget)([\s_-]|\d*$)", re.I)
+OUTSIDE_NAMES = _names("ads?|adverts?|advertisements?|breadcrumbs?|comments?|consent|cookies?|disqus|masthead|modal|navbar|newsletter|"
+                       "pagination|popup|promoted|replies|sidebar|sponsored|sponsor|subscribe|toolbar")
+#: Words that also occur in the names of an article's sections. They mark a part only if its text is thin, too.
+DOUBTFUL_NAMES = _names("banner|footer|menu|nav|navigation|notices?|promo|related|share|sharing|social|widget")
 
 
 class Node:
     """An element with its children (nodes and strings) and the counts that densities are made of."""
 
-    __slots__ = ("tag", "names", "role", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "names", "role", "parent", "in_article", "children", "chars", "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, tag, attrs, parent):
         attrs = dict(attrs)
         self.tag, self.parent, self.children = tag, parent, []
-        self.names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".strip()
+        self.in_article = parent is not None and (parent.in_article or parent.tag in ("article", "main"))
+        # Ids of headings and within an article are often made from a heading's words.
+        own_id = "" if tag in HEADINGS or self.in_article else attrs.get("id") or ""
+        self.names = "" if tag in ("html", "body", "article", "main") else f"{attrs.get('class') or ''} {own_id}".strip()
         self.role = attrs.get("role") or ""
 
     def outside(self) -> bool:
@@ -50,11 +61,8 @@ class Node:
         if self.tag in OUTSIDE or self.role in OUTSIDE_ROLES:
             return True
         if self.tag == "header":  # that of an article holds its headline
-            up = self.parent
-            while up and up.tag not in ("article", "main"):
-                up = up.parent
-            return up is None
-        return bool(self.names) and self.tag not in ("html", "body", "article", "main") and bool(OUTSIDE_NAMES.search(self.names))
+            return not self.in_article
+        return bool(self.names) and bool(OUTSIDE_NAMES.search(self.names))
 
 
 class TreeBuilder(HTMLParser):
@@ -62,21 +70,23 @@ class TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = self.open = Node("html", (), None)
+        self.root = Node("html", (), None)
+        self.open = [self.root]
+        self.depths: dict[str, list[int]] = {}  # where elements of each tag are open, so that none has to be searched for
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
-            self.root.names = ""
             return
         if tag in BLOCKS:
             self._end(("p",), ("button", "td", "th", "table", "object"))
         if tag in SIBLINGS:
             same, until = SIBLINGS[tag]
             self._end(same.split(), until.split())
-        node = Node(tag, attrs, self.open)
-        self.open.children.append(node)
+        node = Node(tag, attrs, self.open[-1])
+        self.open[-1].children.append(node)
         if tag not in VOID:
-            self.open = node
+            self.depths.setdefault(tag, []).append(len(self.open))
+            self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -86,27 +96,30 @@ class TreeBuilder(HTMLParser):
             self._end((tag,), ("table",) if tag != "table" else ())
 
     def handle_data(self, data):
-        self.open.children.append(data)
+        self.open[-1].children.append(data)
+
+    def _innermost(self, tags) -> int:
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
 
     def _end(self, tags, until):
         """Close the innermost open element of ``tags``, unless one of ``until`` lies inside it."""
-        node = self.open
-        while node.parent is not None and node.tag not in until:
-            if node.tag in tags:
-                self.open = node.parent
-                if node.tag in ("td", "th") and "tr" in tags:  # a new row ends cell and row
-                    self._end(("tr",), until)
-                return
-            node = node.parent
-
-
-def _measure(root: Node) -> list[Node]:
-    """Drop what is outside the article, count characters and tags of every node, and list nodes children first."""
+        depth = self._innermost(tags)
+        if depth <= self._innermost(until):
+            return
+        ended = self.open[depth].tag
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
+        if ended in ("td", "th") and "tr" in tags:  # a new row ends cell and row
+            self._end(("tr",), until)
+
+
+def _measure(root: Node, outside) -> list[Node]:
+    """Drop nodes that are ``outside``, count characters and tags of all others, and list these children first."""
     order, stack = [], [root]
     while stack:
         node = stack.pop()
         order.append(node)
-        node.children = [c for c in node.children if isinstance(c, str) or not c.outside()]
+        node.children = [c for c in node.children if isinstance(c, str) or not outside(c)]
         stack.extend(c for c in node.children if not isinstance(c, str))
     order.reverse()
     for node in order:
@@ -134,13 +147,20 @@ def _density(node: Node, body: Node) -> float:
     return node.chars / tags * log(max(node.chars / links * tags / link_tags, 1)) / log(base + e - 1)
 
 
-def _article(root: Node) -> Node:
-    """The subtree that holds the article."""
-    order = _measure(root)
+def _inner(node: Node) -> list[Node]:
+    return [c for c in node.children if not isinstance(c, str)]
+
+
+def _article(root: Node) -> list[Node]:
+    """The subtree that holds the article, behind its headline if that stands elsewhere."""
+    order = _measure(root, Node.outside)
+    doubtful = [node for node in order if node.names and DOUBTFUL_NAMES.search(node.names)]
+    thin = {id(node) for node in doubtful if _density(node, root) < _density(root, root)}
+    if thin:
+        order = _measure(root, lambda node: id(node) in thin)
     for node in order:
         node.density = _density(node, root)
-    inner = lambda node: [c for c in node.children if not isinstance(c, str)]
-    best = max(reversed(order), key=lambda node: sum(c.density for c in inner(node)))
+    best = max(reversed(order), key=lambda node: sum(c.density for c in _inner(node)))
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
@@ -148,20 +168,32 @@ def _article(root: Node) -> Node:
     top = best
     for below, node in zip(path, path[1:]):
         # Further up, other parts as dense as the whole way to the body belong to the article, as does all of <article>.
-        if node.tag in ("article", "main") or any(c is not below and c.density >= threshold > 0 for c in inner(node)):
+        if node.tag in ("article", "main") or any(c is not below and c.density >= threshold > 0 for c in _inner(node)):
             top = node
         if node.tag == "article":
             break
-    return top
+    before = order[::-1]  # parents first, later children before earlier ones
+    within, stack = set(), [top]
+    while stack:
+        node = stack.pop()
+        within.add(id(node))
+        stack.extend(_inner(node))
+    if any(node.tag == "h1" and id(node) in within for node in order):
+        return [top]
+    headline = next((node for node in before[before.index(top) + 1:] if node.tag == "h1" and node.chars), None)
+    return [headline, top] if headline else [top]
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: one line for each block, single spaces within; empty if there is none."""
     builder = TreeBuilder()
-    builder.feed(html or "")
+    html = html or ""
+    # A tag that the page breaks off is no text. The parser would read on from each such tag to the end.
+    broken = BROKEN_TAG.search(html, html.rfind(">") + 1)
+    builder.feed(html[:broken.start()] if broken else html)
     builder.close()
     blocks, line = [], []
-    stack: list = [_article(builder.root)]
+    stack: list = _article(builder.root)[::-1]
     while stack:
         part = stack.pop()
         if part is None:

@@ -78,18 +78,18 @@ def source_targets(sizes: DataFrame, schedules: Sequence[Schedule], budget: floa
     return filled.select("source", "source_size", "turn", target.alias("target"))
 
 
-def plan_mix(docs: DataFrame, schedules: Sequence[Schedule], size_col: str = "size", source_col: str = "source",
+def plan_mix(docs: DataFrame, schedules: Sequence[Schedule], size: Column | str = "size", source_col: str = "source",
              id_col: str = "doc_id", budget: float = 1.5, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
     """What the mix takes of every document, and when.
 
-    Returns each row of ``docs`` as the struct ``row``, with ``size`` (words), ``source_size``, ``target`` (words
+    ``size`` is a column of words in each document, or an expression for it. Returns each row of ``docs`` as the struct ``row``, with ``size`` (words), ``source_size``, ``target`` (words
     wanted of its source), ``taken`` (words taken, repeats counted) and ``readings``: for each time the document
     is read, the training progress ``at`` and the ``words`` read. A source is read in a seeded random order,
     document by document and from the start again, until its target is reached; the document being read then
     counts only up to the target, all others whole. Documents of size 0 are never read. Null is a source of its
     own. The order depends on id and size alone, so reruns agree; repeated rows are separate documents.
     """
-    sized = docs.select(F.struct("*").alias("row"), F.col(size_col).cast("long").alias("size"),
+    sized = docs.select(F.struct("*").alias("row"), (F.col(size) if isinstance(size, str) else size).cast("long").alias("size"),
                         F.col(source_col).cast("string").alias("source"),
                         F.xxhash64(F.col(id_col), F.lit(seed)).alias("order"))
     # Blocks are ranges of the order, so their number has no influence on the result.

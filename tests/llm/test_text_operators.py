@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -111,12 +112,18 @@ def test_texts_without_language(spark):
     assert {r["lang_pred"] for r in language.identify_languages(docs, learned.limit(0)).collect()} == {"und"}
 
 
+LONG = "Plain words of an article that goes on for a while. " * 3 + "End."
 PAGES = {
     None: "", "": "", "just text": "just text", "<div><p>Unclosed": "Unclosed", "<nav><a href=x>Menu</a></nav>": "",
     "<body><header><h1>Site</h1></header><div class=post><h1>A headline</h1><div><p>First   paragraph with <a href=x>a link</a> &amp; words.</p>"
     "<ul><li>one<li>two</ul><p>Second<br>line</div></div><div class='comments'><p>I liked it a lot!</p></div><footer>(c)</footer></body>":
         "A headline\nFirst paragraph with a link & words.\none\ntwo\nSecond line",
     "<script>if (a < b) '</p>'</script><article><header><h1>T</h1></header><p>x &lt;b&gt; &#233;</p><form>Name</form></article>": "T\nx <b> é",
+    f"<article><h1>T</h1><p>{LONG}</p><section id='related-work'><h2 id=menu>Related work</h2><p>{LONG}</p></section></article>":
+        f"T\n{LONG}\nRelated work\n{LONG}",
+    f"<div class=top><h1>T</h1></div><div class=post><p>{LONG}</p><h2 id='social-impact'>Impact</h2><p>{LONG}</p></div>"
+    "<div class='related-posts'><a href=x>One more</a></div>": f"T\n{LONG}\nImpact\n{LONG}",
+    f"<p>{LONG}</p>" + "<a href=" * 10_000: LONG,
     "<article><p>" + "deep " * 5 + "<div>" * 3000 + "end": "deep deep deep deep deep\nend",
 }
 
@@ -128,6 +135,13 @@ def test_main_text_of_pages(spark):
     assert got == {i: (PAGES[html], len(PAGES[html])) for i, html in rows}
 
 
+def test_main_text_takes_time_in_line_with_the_page():
+    start = time.process_time()
+    assert html_text.main_text("<div>" * 20_000 + "deep") == "deep"
+    assert html_text.main_text("<table><tr><td>cell" * 5_000).count("cell") == 5_000
+    assert time.process_time() - start < 10  # a search through all open tags takes a minute
+
+
 def test_quality_grades_of_documents_without_labels(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
@@ -183,6 +197,16 @@ def test_pipeline_keeps_clean_documents_once(spark, small):
     assert mixed.join(kept, "doc_id", "left_anti").isEmpty()
 
 
+def test_pipeline_keeps_columns_named_like_its_own(spark, small):
+    own = {name: F.lit(7) for name in ("score", "_text", "lang_pred", "n_words", "row", "size", "id", "n", "group_id", "component")}
+    docs = spark.read.parquet(f"{small}/documents.parquet").withColumns(own)
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, kept, small)
+    assert kept.columns[:len(docs.columns)] == docs.columns
+    assert kept.where(" or ".join(f"{name} != 7 or {name} is null" for name in own)).isEmpty() and not kept.isEmpty()
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for start in (docs, docs.limit(0)):
