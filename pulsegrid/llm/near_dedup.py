@@ -8,7 +8,8 @@ both, and their share decides.
 
 Many texts may share a sketch and still differ, as form letters do. All pairs of a small group are compared. In a large
 one all texts meet one of them, the centre, and if some are not like it, the group is split by the k-mers that the centre
-lacks, rarest first, until each group is small or of one kind. Text that all of them share makes no new groups then.
+lacks, rarest first. Text that all of them share makes no new groups then. Groups whose texts are all linked by now, over
+whatever others, are done.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ KMER_WORDS = 5
 SIMILARITY = 0.8
 #: Sketches per text and k-mers in each. At a similarity of 0.8 all sketches of a pair differ once in 40,000 times.
 SKETCHES, SKETCH_KMERS = 20, 3
-#: Up to this many texts of a group are all compared with each other; in a larger one each with the centre and with
-#: some before it in order of length.
-SMALL_GROUP, NEIGHBOURS = 16, 3
+#: Up to this many texts outside a group's main component meet all others of the group. If there are more, each text meets
+#: the centre and some before it in order of length.
+FEW, NEIGHBOURS = 256, 3
 _ODD = (np.random.default_rng(5).integers(1, 2**63, (2, SKETCHES), dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
 
@@ -114,25 +115,32 @@ def lacking(words: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def _meetings(groups: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of the texts ``rep`` of groups ``key`` to compare; ``side`` tells the centre of a large group.
+    """Pairs ``a`` < ``b`` of the texts ``rep`` of groups ``key`` to compare; ``side`` tells the centre of a mixed group.
 
-    It is 1 for ``a``, 2 for ``b`` and 0 if all pairs of the group are there.
+    It is 1 for ``a``, 2 for ``b`` and 0 if the group needs no further round. Texts of one ``component`` are linked already,
+    so groups within one are left out. Where few texts are outside the group's main component, each meets all others.
     """
-    centres = groups.groupBy("key").agg(F.max(F.struct("meets", "rep"))["rep"].alias("centre"), F.count("*").alias("size"))
-    large = F.col("size") > SMALL_GROUP
+    parts = groups.groupBy("key", "component").agg(F.count("*").alias("size"), F.max(F.struct("meets", "rep")).alias("centre"))
+    keys = (parts.groupBy("key").agg(F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("main"),
+                                     F.max("centre")["rep"].alias("centre"))
+            .withColumn("outside", F.col("size") - F.col("main.size")).where("outside > 0"))
+    members = groups.join(keys, "key")
+    few = members.where(F.col("outside") <= FEW).select("key", "rep", "n", "component", "main")
+    # A text is at least 0.8 times as long as one that it is like.
+    near = F.least("x.n", "y.n") + KMER_WORDS >= SIMILARITY * F.greatest("x.n", "y.n")
+    across = (few.where("component != main.component").alias("x")
+              .join(few.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & near)
+              .select(F.col("x.rep").alias("rep"), F.col("y.rep").alias("other"), F.lit(False).alias("is_centre")))
     # Parts keep a large group from ending in one task; its texts are told apart by their centre, not by these neighbours.
     part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("size") / 10_000))
     order = Window.partitionBy("key", part).orderBy("n", F.xxhash64("rep", "key"))
-    before = [F.lag(F.struct("rep", "n"), k).over(order) for k in range(1, SMALL_GROUP)]
-    others = F.when(large, F.array(*before[:NEIGHBOURS])).otherwise(F.array(*before))
-    # A text is at least 0.8 times as long as one that it is like.
-    near = F.transform(F.filter("others", lambda o: o["n"] + KMER_WORDS >= SIMILARITY * F.col("n")), lambda o: o["rep"])
-    is_centre = large & (F.col("other") == F.col("centre"))
-    return (groups.join(centres, "key").withColumn("others", others)
-            .withColumn("others", F.when(large, F.array_append(near, F.col("centre"))).otherwise(near))
-            .select("rep", "centre", "size", F.explode(F.array_distinct("others")).alias("other")).where("rep != other")
+    others = F.array(F.col("centre"), *[F.lag("rep", k).over(order) for k in range(1, NEIGHBOURS + 1)])
+    around = (members.where(F.col("outside") > FEW).withColumn("others", others)
+              .select("rep", "centre", F.explode(F.array_distinct("others")).alias("other")).where("rep != other")
+              .select("rep", "other", (F.col("other") == F.col("centre")).alias("is_centre")))
+    return (across.unionByName(around)
             .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b"),
-                    F.when(~is_centre, 0).when(F.col("other") < F.col("rep"), 1).otherwise(2).alias("side"))
+                    F.when(~F.col("is_centre"), 0).when(F.col("other") < F.col("rep"), 1).otherwise(2).alias("side"))
             .groupBy("a", "b").agg(F.max("side").alias("side")))
 
 
@@ -195,15 +203,21 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     kind = dict(docs.dtypes)[id_col]
     links, grouped = [], buckets.select("rep", "key")
-    while not links or not grouped.isEmpty():
-        pairs = staged(_meetings(grouped.join(known, "rep")), "pairs")
+    linked = known.select("rep", F.col("rep").alias("component")).limit(0)
+    while True:
+        labelled_groups = (grouped.join(known, "rep").join(linked, "rep", "left")
+                           .withColumn("component", F.coalesce("component", "rep")))
+        pairs = staged(_meetings(staged(labelled_groups, "labelled")), "pairs")
+        if pairs.isEmpty():
+            break
         met = staged(pairs.join(chosen.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
                      .join(chosen.select(F.col("id").alias("b"), F.col("words").alias("words_b")), "b")
                      .mapInPandas(compare, f"a {kind}, b {kind}, side int, alike boolean, fresh array<bigint>, most int"), "met")
         links.append(met.where("alike").select("a", "b"))
-        grouped = staged(_split(met), "grouped")
+        linked = staged(components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "rep"), "linked")
+        grouped = _split(met)
     # Equal texts follow their representative. Only texts in company need a look-up.
-    groups = (classes.join(components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "rep"), "rep", "left").where("component is not null or rows > 1")
+    groups = (classes.join(linked, "rep", "left").where("component is not null or rows > 1")
               .select(*same, F.coalesce("component", "rep").alias("component")))
     return (sketched.select("id", *same).join(broadcast_if_small(staged(groups, "text-groups")), same, "left")
             .groupBy("id").agg(F.min("component").alias("component"))
