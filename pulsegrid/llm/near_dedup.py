@@ -15,7 +15,6 @@ whatever others, are done.
 from __future__ import annotations
 
 from bisect import bisect_left
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -28,9 +27,9 @@ KMER_WORDS = 5
 SIMILARITY = 0.8
 #: Sketches per text and k-mers in each. At a similarity of 0.8 all sketches of a pair differ once in 40,000 times.
 SKETCHES, SKETCH_KMERS = 20, 3
-#: Up to this many texts outside a group's main component meet all others of the group. If there are more, each text meets
-#: the centre and some before it in order of length.
-FEW, NEIGHBOURS = 256, 3
+#: Up to this many texts outside a group's main component meet all others of the group: at first, when none is linked yet,
+#: and then. If there are more, each text meets the centre and the one before it in order of length.
+FEW_AT_FIRST, FEW = 16, 256
 _ODD = (np.random.default_rng(5).integers(1, 2**63, (2, SKETCHES), dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
 
@@ -114,18 +113,18 @@ def lacking(words: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, int]:
     return np.setdiff1d(runs, labelled(kmers(centre))).view(np.int64), int(len(runs) * (1 - SIMILARITY)) + 1
 
 
-def _meetings(groups: DataFrame) -> DataFrame:
+def _meetings(groups: DataFrame, few_texts: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of the texts ``rep`` of groups ``key`` to compare; ``side`` tells the centre of a mixed group.
 
     It is 1 for ``a``, 2 for ``b`` and 0 if the group needs no further round. Texts of one ``component`` are linked already,
-    so groups within one are left out. Where few texts are outside the group's main component, each meets all others.
+    so groups within one are left out. Where up to ``few_texts`` are outside the group's main component, each meets all others.
     """
     parts = groups.groupBy("key", "component").agg(F.count("*").alias("size"), F.max(F.struct("meets", "rep")).alias("centre"))
     keys = (parts.groupBy("key").agg(F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("main"),
                                      F.max("centre")["rep"].alias("centre"))
             .withColumn("outside", F.col("size") - F.col("main.size")).where("outside > 0"))
     members = groups.join(keys, "key")
-    few = members.where(F.col("outside") <= FEW).select("key", "rep", "n", "component", "main")
+    few = members.where(F.col("outside") <= few_texts).select("key", "rep", "n", "component", "main")
     # A text is at least 0.8 times as long as one that it is like.
     near = F.least("x.n", "y.n") + KMER_WORDS >= SIMILARITY * F.greatest("x.n", "y.n")
     across = (few.where("component != main.component").alias("x")
@@ -133,9 +132,10 @@ def _meetings(groups: DataFrame) -> DataFrame:
               .select(F.col("x.rep").alias("rep"), F.col("y.rep").alias("other"), F.lit(False).alias("is_centre")))
     # Parts keep a large group from ending in one task; its texts are told apart by their centre, not by these neighbours.
     part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("size") / 10_000))
-    order = Window.partitionBy("key", part).orderBy("n", F.xxhash64("rep", "key"))
-    others = F.array(F.col("centre"), *[F.lag("rep", k).over(order) for k in range(1, NEIGHBOURS + 1)])
-    around = (members.where(F.col("outside") > FEW).withColumn("others", others)
+    order = Window.partitionBy("key", part).orderBy("n", "rep")
+    before = F.lag(F.struct("rep", "component")).over(order)
+    others = F.array("centre", F.when(before["component"] != F.col("component"), before["rep"]))
+    around = (members.where(F.col("outside") > few_texts).withColumn("others", others)
               .select("rep", "centre", F.explode(F.array_distinct("others")).alias("other")).where("rep != other")
               .select("rep", "other", (F.col("other") == F.col("centre")).alias("is_centre")))
     return (across.unionByName(around)
@@ -202,19 +202,19 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             yield frame[["a", "b", "side", "alike", "fresh", "most"]]
 
     kind = dict(docs.dtypes)[id_col]
-    links, grouped = [], buckets.select("rep", "key")
+    links, grouped = None, buckets.select("rep", "key")
     linked = known.select("rep", F.col("rep").alias("component")).limit(0)
     while True:
         labelled_groups = (grouped.join(known, "rep").join(linked, "rep", "left")
                            .withColumn("component", F.coalesce("component", "rep")))
-        pairs = staged(_meetings(staged(labelled_groups, "labelled")), "pairs")
+        pairs = staged(_meetings(staged(labelled_groups, "labelled"), FEW if links else FEW_AT_FIRST), "pairs")
         if pairs.isEmpty():
             break
         met = staged(pairs.join(chosen.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
                      .join(chosen.select(F.col("id").alias("b"), F.col("words").alias("words_b")), "b")
                      .mapInPandas(compare, f"a {kind}, b {kind}, side int, alike boolean, fresh array<bigint>, most int"), "met")
-        links.append(met.where("alike").select("a", "b"))
-        linked = staged(components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "rep"), "linked")
+        links = met.where("alike").select("a", "b").union(linked)
+        linked = staged(components(links).withColumnRenamed("node", "rep"), "linked")
         grouped = _split(met)
     # Equal texts follow their representative. Only texts in company need a look-up.
     groups = (classes.join(linked, "rep", "left").where("component is not null or rows > 1")
