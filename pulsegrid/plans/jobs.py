@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import to_day
-from pulsegrid.operators import cost, dimensions, expect, faults, models, quality, reports, schema, sessions, tiering
+from pulsegrid.operators import cost, device_days, dimensions, expect, faults, models, quality, reports, schema, sessions, tiering
 from pulsegrid.operators.tiering import ARCHIVE_AFTER_DAYS, CHUNK_DAYS
 from pulsegrid.plans import archive, pipeline, retention
 from pulsegrid.plans.replay import History
@@ -105,6 +105,16 @@ def publish_device_health(spark: SparkSession, root: str) -> DataFrame:
     return Sources(spark, root).history.device_health
 
 
+def publish_device_day_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The stored summary of each device and day after all daily runs, which later runs update by changed days."""
+    history = Sources(spark, root).history
+    lake = _lake(spark, "device-days")
+    summary = device_days.device_day_summary(history.silver_readings, history.silver_sessions)
+    write_clustered(summary, lake.path("device_day_summary"), "metric_date", ["device_id"])
+    stored = lake.read("device_day_summary")
+    return (summary.limit(0) if stored is None else stored).select(*device_days.COLUMNS)
+
+
 # ---------------------------------------------------------------- reports over silver and gold
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
@@ -443,6 +453,7 @@ def _seed_lake(spark: SparkSession, src: Sources, lake: pipeline.Lakehouse, befo
         "silver_readings": (history.silver_readings.withColumn("event_date", F.to_date("ts")), "event_date"),
         "silver_readings_quarantine": (history.quarantine, "batch_date"),
         "silver_sessions": (history.silver_sessions.withColumn("start_date", F.to_date("start_ts")), "start_date"),
+        "device_day_summary": (device_days.device_day_summary(history.silver_readings, history.silver_sessions), "metric_date"),
         "gold_data_quality_daily": (history.quality, "batch_date"),
         "gold_daily_user_metrics": (history.user_metrics, "metric_date"),
         "gold_device_health": (history.device_health, "metric_date"),
@@ -536,18 +547,21 @@ def column_coverage(spark: SparkSession, readings: DataFrame, devices: DataFrame
     replace_table(history.quarantine, lake.path("silver_readings_quarantine"), "batch_date")
     write_clustered(history.silver_readings.withColumn("event_date", F.to_date("ts")), lake.path("silver_readings"),
                     "event_date", ["device_id", "ts"])
-    count = lambda name, table: (
-        (table if column in table.columns else table.withColumn(column, F.lit(None)))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count(column).alias("filled")).select(F.lit(name).alias("table_name"), "rows", "filled"))
+
+    def count(name: str, table: DataFrame | None) -> DataFrame:
+        table = spark.range(0) if table is None else table
+        filled = F.count(column if column in table.columns else F.lit(None))
+        return table.agg(F.count(F.lit(1)).alias("rows"), filled.alias("filled")).select(F.lit(name).alias("table_name"), "rows", "filled")
+
     found = staged(count("silver", lake.read("silver_readings"))
                    .unionByName(count("quarantine", lake.read("silver_readings_quarantine"))), "coverage")
     first, last = readings.agg(F.min("batch_date"), F.max("batch_date")).first()
     if last is None:
-        return found
+        return found.unionByName(count("cold", None)).unionByName(count("backfill", None))
     archive.run_archive(spark, lake.path("silver_readings"), lake.path("cold_readings"), last)
     cold = lake.read("cold_readings")
     whole = pipeline.as_one_batch(pipeline.Landing(readings, no_sessions, devices, None), first, last)
-    return (found.unionByName(count("cold", spark.createDataFrame([], archive.COLD_SCHEMA) if cold is None else cold))
+    return (found.unionByName(count("cold", cold))
             .unionByName(count("backfill", whole.silver_readings)))
 
 

@@ -43,6 +43,8 @@ def expire_old_days(lake: Lakehouse, as_of, expire_days: int = EXPIRE_DAYS) -> D
         day, table = EXPIRING[name], tables[name]
         if Lakehouse.TABLES[name]:
             purge_days(lake.spark, lake.path(name), day, gone, table.drop(day).schema)
+            if name == "silver_readings" and (summary := lake.read("device_day_summary")) is not None:
+                purge_days(lake.spark, lake.path("device_day_summary"), "metric_date", gone, summary.drop("metric_date").schema)
         else:  # the few schema events are not partitioned
             replace_table(staged(table.where(F.col(day) > F.lit(last)), name), lake.path(name))
     return report
@@ -95,11 +97,13 @@ def erase_users(spark: SparkSession, landing: Landing, lake: Lakehouse, user_ids
 
     stored = {"silver_readings": (mark_reading, ["device_id", "ts"]), "cold_readings": (mark_reading, ["device_id", "ts"]),
               "silver_readings_quarantine": (mark_reading, ["quarantine_reason"]), "silver_sessions": (mark_session, ["device_id"]),
+              "device_day_summary": (partial(mark_worn, day=F.col("metric_date")), ["device_id"]),
               "gold_daily_user_metrics": (mark_user, ["user_id"]), "gold_device_health": (mark_user, ["device_id"])}
     for name, (mark, cluster_by) in stored.items():
         remove_rows(spark, lake.path(name), Lakehouse.TABLES[name], mark, cluster_by)
-    for name in ("silver_users", "silver_devices"):
+    for name, mark in (("silver_users", mark_user), ("silver_devices", mark_user),
+                       ("staged_readings", mark_reading), ("classified_batch", mark_reading)):
         table = lake.read(name)
         if table is not None:
-            replace_table(staged(table.where(~is_user), name), lake.path(name))
+            replace_table(staged(mark(table).where(~F.col("_doomed")).select(*table.columns), name), lake.path(name))
     return report
