@@ -144,16 +144,17 @@ def _meetings(groups: DataFrame, few_texts: int) -> DataFrame:
             .groupBy("a", "b").agg(F.max("side").alias("side")))
 
 
-def _split(met: DataFrame) -> DataFrame:
-    """New groups ``key`` of the texts ``rep`` around centres that not all of them are like, by k-mers that these lack."""
-    around = met.where("side > 0").select(F.expr("if(side = 1, a, b)").alias("centre"), F.expr("if(side = 1, b, a)").alias("rep"),
-                                          "alike", "fresh", "most")
-    unlike = around.where("not alike").select("centre").distinct()
-    runs = (around.join(unlike, "centre", "left_semi").withColumn("left", F.size("fresh") - F.col("most"))
-            .select("centre", "rep", "left", "alike", F.explode("fresh").alias("kmer")))
-    # K-mers of one text, or only of texts like the centre, link nothing new, but they count among the first ones.
-    shared = (runs.groupBy("centre", "kmer").agg(F.count("*").alias("size"), F.min("alike").alias("alike"))
-              .where("size > 1 and not alike").drop("alike"))
+def _split(met: DataFrame, linked: DataFrame) -> DataFrame:
+    """New groups ``key`` of the texts ``rep`` around centres, by k-mers that these lack, unless all texts are linked by now."""
+    around = (met.where("side > 0").select(F.expr("if(side = 1, a, b)").alias("centre"), F.expr("if(side = 1, b, a)").alias("rep"),
+                                           "fresh", "most")
+              .join(linked, "rep", "left").withColumn("component", F.coalesce("component", "rep")))
+    apart = F.min("component") != F.max("component")
+    mixed = around.groupBy("centre").agg(apart.alias("apart")).where("apart").select("centre")
+    runs = (around.join(mixed, "centre", "left_semi").withColumn("left", F.size("fresh") - F.col("most"))
+            .select("centre", "rep", "component", "left", F.explode("fresh").alias("kmer")))
+    # K-mers of one text, or only of texts that are linked, link nothing new, but they count among the first ones.
+    shared = runs.groupBy("centre", "kmer").agg(F.count("*").alias("size"), apart.alias("apart")).where("apart").drop("apart")
     of_text = Window.partitionBy("centre", "rep")
     first = (runs.join(shared, ["centre", "kmer"])
              .withColumns({"place": F.row_number().over(of_text.orderBy("size", "kmer")), "kept": F.count("*").over(of_text)})
@@ -215,7 +216,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                      .mapInPandas(compare, f"a {kind}, b {kind}, side int, alike boolean, fresh array<bigint>, most int"), "met")
         links = met.where("alike").select("a", "b").union(linked)
         linked = staged(components(links).withColumnRenamed("node", "rep"), "linked")
-        grouped = _split(met)
+        grouped = _split(met, linked)
     # Equal texts follow their representative. Only texts in company need a look-up.
     groups = (classes.join(linked, "rep", "left").where("component is not null or rows > 1")
               .select(*same, F.coalesce("component", "rep").alias("component")))
