@@ -617,7 +617,7 @@ def stream_readings_to_silver(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     landing_dir = _landing_folders(spark, src)
     work = scratch_path(spark, "stream-silver")
-    query = ingest.start_silver_ingest(spark, landing_dir, src.devices, f"{work}/silver", f"{work}/quarantine",
+    query = ingest.start_silver_ingest(spark, landing_dir, lambda: src.devices, f"{work}/silver", f"{work}/quarantine",
                                        f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{work}/silver").select(*ingest.SILVER_STREAM_COLUMNS)
@@ -638,7 +638,7 @@ def stream_hourly_vitals(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     landing_dir = _landing_folders(spark, src)
     work = scratch_path(spark, "stream-hourly")
-    query = ingest.start_hourly_vitals(spark, landing_dir, src.devices, f"{work}/keyed", f"{work}/hourly",
+    query = ingest.start_hourly_vitals(spark, landing_dir, lambda: src.devices, f"{work}/keyed", f"{work}/hourly",
                                        f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{work}/hourly").drop("event_date")
