@@ -8,10 +8,10 @@ catalog and sessions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import EXPECTED_READINGS_PER_DAY, as_col, event_day, ratio_half_up
+from pulsegrid.functions.columns import EXPECTED_READINGS_PER_DAY, LOOKBACK_DAYS, as_col, event_day, ratio_half_up
 
 USER_METRICS_COLUMNS = ("user_id", "metric_date", "steps", "hr_avg", "hr_min", "hr_max",
                         "sleep_minutes", "devices_reporting")
@@ -139,3 +139,30 @@ def _empty_health(spark) -> DataFrame:
               "readings_count bigint, completeness double, battery_avg double, battery_min bigint, "
               "last_reading_at timestamp, has_signal boolean")
     return spark.createDataFrame([], schema)
+
+
+def settling_time(by_run: DataFrame, last_lag: int = LOOKBACK_DAYS) -> DataFrame:
+    """How far the stored user metrics had settled 0 to ``last_lag`` days after the day they describe.
+
+    ``by_run`` has one row per user, day and run that wrote it, with its ``run_date``. A row stands until the next run
+    that writes the same user and day. ``settled`` counts rows stored with their final values, and ``steps_share`` is the
+    share of the final steps that was stored by then. Every lag has a row, also without any metrics.
+    """
+    of_day = Window.partitionBy("user_id", "metric_date").orderBy("run_date")
+    values = F.struct(*USER_METRICS_COLUMNS[2:])
+    rows = by_run.select("user_id", "metric_date", "steps", F.datediff("run_date", "metric_date").alias("since"), values.alias("written"),
+                         F.datediff(F.lead("run_date").over(of_day), "metric_date").alias("until"),
+                         F.last(values).over(of_day.rowsBetween(0, Window.unboundedFollowing)).alias("final"))
+    # The last write of a day adds it to the totals, once.
+    is_last = F.col("until").isNull()
+    stood = rows.where(F.col("since") <= F.coalesce("until", F.lit(last_lag + 1)) - 1).select(
+        "steps", F.explode(F.sequence("since", F.coalesce("until", F.lit(last_lag + 1)) - 1)).alias("lag_days"),
+        F.col("written").eqNullSafe(F.col("final")).alias("same"))
+    by_lag = stood.groupBy("lag_days").agg(F.count("*").alias("stored"), F.count_if("same").alias("settled"), F.sum("steps").alias("steps"))
+    totals = rows.where(is_last).agg(F.count("*").alias("user_days"), F.sum("steps").alias("final_steps"))
+    lags = by_run.sparkSession.range(last_lag + 1).select(F.col("id").cast("int").alias("lag_days"))
+    # The totals are a single row.
+    return lags.join(by_lag, "lag_days", "left").join(F.broadcast(totals)).select(
+        "lag_days", "user_days", (F.col("user_days") - F.coalesce("stored", F.lit(0))).alias("missing"),
+        F.coalesce("settled", F.lit(0)).cast("long").alias("settled"),
+        (F.coalesce("steps", F.lit(0)).cast("double") / F.nullif(F.col("final_steps").cast("double"), F.lit(0.0))).alias("steps_share"))

@@ -426,3 +426,31 @@ def battery_drain_by_model(readings: DataFrame, sessions: DataFrame, devices: Da
         F.count(F.lit(1)).alias("pairs"),
         F.percentile_approx("drain_per_hour", 0.5, 10_000).alias("median_drain_per_hour"),
         F.avg("drain_per_hour").alias("avg_drain_per_hour"))
+
+
+def user_retention(metrics: DataFrame, users: DataFrame) -> DataFrame:
+    """Share of users with metrics in each week after signup, by signup month.
+
+    ``users`` holds daily snapshots; a user's signup day is that of the last one that lists them. Week ``w`` is the seven
+    days from ``7 * w`` days after signup on. A user's week counts only if the metrics cover all of it. ``metrics`` is read
+    twice, so give a stored table.
+    """
+    first, last = metrics.agg(F.min("metric_date"), F.max("metric_date")).first()
+    signed = (users.where("user_id IS NOT NULL").groupBy("user_id")
+              .agg(F.max(F.struct("snapshot_date", "signup_date"))["signup_date"].alias("signup_date")).where("signup_date IS NOT NULL"))
+    day = F.lit(first).cast("date"), F.lit(last).cast("date")
+    first_week = F.greatest(F.lit(0), F.ceil(F.datediff(day[0], "signup_date") / 7)).cast("int")
+    last_week = (F.floor((F.datediff(day[1], "signup_date") + 1) / 7) - 1).cast("int")
+    signed = signed.select("user_id", "signup_date", F.trunc("signup_date", "month").alias("cohort_month"),
+                           first_week.alias("first_week"), last_week.alias("last_week")).where("first_week <= last_week")
+    # Users of one signup day share their weeks, so days are spread over weeks, not users.
+    observed = (signed.groupBy("cohort_month", "first_week", "last_week").agg(F.count("*").alias("users"))
+                .select("cohort_month", "users", F.explode(F.sequence("first_week", "last_week")).alias("week_no"))
+                .groupBy("cohort_month", "week_no").agg(F.sum("users").alias("users")))
+    week = F.floor(F.datediff("metric_date", "signup_date") / 7).cast("int")
+    worn = (metrics.select("user_id", "metric_date").join(signed, "user_id").withColumn("week_no", week)
+            .where("week_no BETWEEN first_week AND last_week").select("cohort_month", "week_no", "user_id").distinct()
+            .groupBy("cohort_month", "week_no").agg(F.count("*").alias("active")))
+    return (observed.join(worn, ["cohort_month", "week_no"], "left")
+            .select("cohort_month", "week_no", "users", F.coalesce("active", F.lit(0)).cast("long").alias("active"))
+            .withColumn("retention", F.col("active") / F.col("users")))

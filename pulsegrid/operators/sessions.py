@@ -1,8 +1,8 @@
-"""Reports over silver sessions: vital signs within each session, and sessions recorded twice."""
+"""Reports over silver sessions: vital signs within each session, sessions recorded twice, and resting heart rate at night."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPAN = ["device_id", "start_ts", "end_ts"]
@@ -69,3 +69,30 @@ def session_overlaps(sessions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pairs"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("session_ids"),
         F.floor(F.max("shared") / 60_000_000).cast("long").alias("longest_overlap_min"))
+
+
+def resting_heart_rate(sessions: DataFrame, readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Median heart rate of each user and night of sleep, against the mean of the user's nights in the 28 days before.
+
+    A night is the day on which a sleep session ends. A reading in several sessions of a night counts once. The user is the
+    only one whom that day's device catalog names for the device; otherwise the readings drop out. ``baseline`` needs 14
+    nights, and ``elevated`` nights lie 5 beats or more above it. Readings shrink to counts by heart rate before they meet
+    the catalog, so a device that sends a large share of them ends in no single task.
+    """
+    known = readings.agg(F.min("ts"), F.max("ts") + F.expr("interval 1 second")).first()
+    hours = _hours(F.greatest("start_ts", F.lit(known[0]).cast("timestamp")), F.least("end_ts", F.lit(known[1]).cast("timestamp")))
+    asleep = (sessions.where("session_type = 'sleep' AND device_id IS NOT NULL AND start_ts < end_ts")
+              .select(*SPAN, F.to_date("end_ts").alias("metric_date"), F.explode(hours).alias("hour"))
+              .groupBy("device_id", "hour", "metric_date").agg(F.collect_set(F.struct("start_ts", "end_ts")).alias("spans")))
+    counts = (readings.select("device_id", "ts", "heart_rate", F.date_trunc("hour", "ts").alias("hour"))
+              .join(asleep, ["device_id", "hour"])
+              .where(F.exists("spans", lambda s: (s["start_ts"] <= F.col("ts")) & (F.col("ts") < s["end_ts"])))
+              .groupBy("device_id", "metric_date", "heart_rate").agg(F.count("*").alias("n")))
+    owners = (devices.groupBy("device_id", F.col("snapshot_date").alias("metric_date"))
+              .agg(F.min("user_id").alias("user_id"), F.max("user_id").alias("other")).where("user_id = other").drop("other"))
+    nights = (counts.join(owners, ["device_id", "metric_date"]).groupBy("user_id", "metric_date")
+              .agg(F.sum("n").alias("readings"), F.percentile("heart_rate", F.lit(0.5), F.col("n")).alias("resting_hr")))
+    before = Window.partitionBy("user_id").orderBy(F.unix_date("metric_date")).rangeBetween(-28, -1)
+    baseline = F.when(F.count("resting_hr").over(before) >= 14, F.avg("resting_hr").over(before))
+    return (nights.withColumn("baseline", baseline)
+            .withColumn("elevated", F.col("resting_hr") - F.col("baseline") >= 5))

@@ -266,8 +266,8 @@ silver_as_of AS (
     QUALIFY row_number() OVER (PARTITION BY p.run_date, b.device_id, b.ts ORDER BY b.batch_date DESC) = 1
 )"""
 
-USER_METRICS_SQL = f"""
-WITH {_BASE}, {_QUALITY}, {_SESSIONS}, {_AS_OF},
+_USER_WRITES = f"""
+{_BASE}, {_QUALITY}, {_SESSIONS}, {_AS_OF},
 act AS (
     SELECT run_date, device_id, CAST(t AS DATE) AS metric_date,
            sum(steps) AS steps, sum(heart_rate) AS hr_sum, count(heart_rate) AS hr_count,
@@ -292,6 +292,10 @@ written AS (
     LEFT JOIN sleep sl ON sl.run_date = a.run_date AND sl.device_id = a.device_id AND sl.metric_date = a.metric_date
     GROUP BY ALL
 )
+"""
+
+USER_METRICS_SQL = f"""
+WITH {_USER_WRITES}
 SELECT user_id, metric_date, CAST(steps AS BIGINT) AS steps,
        CAST((2 * CAST(hr_sum AS HUGEINT) * 10 + hr_count) // (2 * hr_count) AS DOUBLE) / 10 AS hr_avg,
        CAST(hr_min AS BIGINT) AS hr_min, CAST(hr_max AS BIGINT) AS hr_max,
@@ -530,3 +534,71 @@ SELECT split_part(name, '.', 1) AS project_id, split_part(name, '.', 2) AS table
        coalesce(users, 0) AS users, CAST(coalesce(b, 0) AS BIGINT) AS bytes_billed, last_query
 FROM used JOIN billed USING (name) FULL JOIN stored USING (name)
 """
+
+METRIC_SETTLING_SQL = f"""
+WITH {_USER_WRITES},
+final AS (
+    SELECT * FROM written QUALIFY row_number() OVER (PARTITION BY user_id, metric_date ORDER BY run_date DESC) = 1
+),
+lags AS (SELECT CAST(unnest(range(8)) AS INTEGER) AS lag_days),
+stored AS (
+    SELECT l.lag_days, w.* FROM written w JOIN lags l ON w.run_date <= w.metric_date + l.lag_days
+    QUALIFY row_number() OVER (PARTITION BY l.lag_days, w.user_id, w.metric_date ORDER BY w.run_date DESC) = 1
+)
+SELECT l.lag_days, count(f.metric_date) AS user_days, count(f.metric_date) - count(s.run_date) AS missing,
+       count(*) FILTER (WHERE s.run_date IS NOT NULL AND s.steps IS NOT DISTINCT FROM f.steps
+           AND (2 * s.hr_sum * 10 + s.hr_count) // (2 * s.hr_count) = (2 * f.hr_sum * 10 + f.hr_count) // (2 * f.hr_count)
+           AND s.hr_min = f.hr_min AND s.hr_max = f.hr_max AND coalesce(s.sleep, 0) = coalesce(f.sleep, 0)
+           AND s.devices_reporting = f.devices_reporting) AS settled,
+       CAST(coalesce(sum(s.steps), 0) AS DOUBLE) / nullif(CAST(sum(f.steps) AS DOUBLE), 0) AS steps_share
+FROM lags l LEFT JOIN final f ON true
+LEFT JOIN stored s ON s.lag_days = l.lag_days AND s.user_id IS NOT DISTINCT FROM f.user_id AND s.metric_date = f.metric_date
+GROUP BY l.lag_days
+"""
+
+USER_RETENTION_SQL = f"""
+WITH metrics AS ({USER_METRICS_SQL}),
+span AS (SELECT min(metric_date) AS first_day, max(metric_date) AS last_day FROM metrics),
+signed AS (
+    SELECT user_id, max(signup_date) AS signup_date
+    FROM (SELECT * FROM users WHERE user_id IS NOT NULL QUALIFY rank() OVER (PARTITION BY user_id ORDER BY snapshot_date DESC NULLS LAST) = 1)
+    GROUP BY user_id
+),
+weeks AS (
+    SELECT u.user_id, u.signup_date, CAST(w.week_no AS INTEGER) AS week_no
+    FROM signed u, span, (SELECT unnest(range(3000)) AS week_no) w
+    WHERE u.signup_date + CAST(7 * w.week_no AS INTEGER) >= first_day AND u.signup_date + CAST(7 * w.week_no + 6 AS INTEGER) <= last_day
+)
+SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, week_no, count(*) AS users,
+       count(*) FILTER (WHERE worn) AS active, count(*) FILTER (WHERE worn) / count(*) AS retention
+FROM (SELECT w.*, EXISTS (SELECT 1 FROM metrics m WHERE m.user_id = w.user_id AND m.metric_date >= w.signup_date + 7 * w.week_no
+                          AND m.metric_date < w.signup_date + 7 * w.week_no + 7) AS worn FROM weeks w)
+GROUP BY ALL
+"""
+
+RESTING_HEART_RATE_SQL = f"""
+WITH {_SESSIONS},
+silver AS ({SILVER_READINGS_SQL}),
+nights AS (
+    SELECT DISTINCT r.device_id, r.ts, r.heart_rate, CAST(s.end_ts AS DATE) AS metric_date
+    FROM s_versions s JOIN silver r ON r.device_id = s.device_id AND r.ts >= s.start_ts AND r.ts < s.end_ts
+    WHERE s.valid_to IS NULL AND s.session_type = 'sleep'
+),
+owners AS (
+    SELECT device_id, snapshot_date, max(user_id) AS user_id FROM devices
+    GROUP BY device_id, snapshot_date HAVING count(DISTINCT user_id) = 1
+),
+per_night AS (
+    SELECT o.user_id, n.metric_date, count(*) AS readings, median(n.heart_rate) AS resting_hr
+    FROM nights n JOIN owners o ON o.device_id = n.device_id AND o.snapshot_date = n.metric_date
+    GROUP BY o.user_id, n.metric_date
+),
+based AS (
+    SELECT a.user_id, a.metric_date, a.readings, a.resting_hr,
+           CASE WHEN count(b.resting_hr) >= 14 THEN avg(b.resting_hr) END AS baseline
+    FROM per_night a LEFT JOIN per_night b
+      ON b.user_id = a.user_id AND b.metric_date < a.metric_date AND b.metric_date >= a.metric_date - 28
+    GROUP BY ALL
+)
+SELECT *, resting_hr - baseline >= 5 AS elevated FROM based
+"""

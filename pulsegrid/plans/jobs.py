@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import to_day
-from pulsegrid.operators import cost, device_days, dimensions, expect, faults, models, quality, reports, schema, sessions, tiering
+from pulsegrid.operators import (
+    cost, device_days, dimensions, expect, faults, metrics, models, quality, reports, schema, sessions, tiering,
+)
 from pulsegrid.operators.tiering import ARCHIVE_AFTER_DAYS, CHUNK_DAYS
 from pulsegrid.plans import archive, pipeline, retention
 from pulsegrid.plans.replay import History
@@ -252,6 +254,24 @@ def session_overlaps(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_overlaps(staged(Sources(spark, root).history.silver_sessions, "sessions"))
 
 
+def resting_heart_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Resting heart rate per user and night against the user's own baseline."""
+    src = Sources(spark, root)
+    readings = staged(src.history.silver_readings.select("device_id", "ts", "heart_rate"), "heart-rates")
+    return sessions.resting_heart_rate(src.history.silver_sessions, readings, src.devices)
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of users who still wear a device in each week after signup, by signup month."""
+    src = Sources(spark, root)
+    return reports.user_retention(staged(src.history.user_metrics.select("user_id", "metric_date"), "user-days"), src.users)
+
+
+def metric_settling_time(spark: SparkSession, root: str) -> DataFrame:
+    """How much of a day's user metrics was final 0 to 7 days after it."""
+    return metrics.settling_time(staged(Sources(spark, root).history.user_metrics_by_run, "user-metrics-by-run"))
+
+
 def quality_trends(spark: SparkSession, root: str) -> DataFrame:
     """Status counts and failure rates of each quality check over time."""
     return reports.quality_trends(Sources(spark, root).history.quality)
@@ -358,12 +378,17 @@ def archive_plan(spark: SparkSession, root: str, run_date=None, after_days: int
     return tiering.archive_plan(src.table_partitions, to_day(run_date), after_days, chunk_days)
 
 
-def orphan_file_report(spark: SparkSession, root: str, now=None, min_age_seconds: int = 3600) -> DataFrame:
-    """Unreferenced cold-tier data files at least an hour old (default now: the latest listing time)."""
+def orphan_file_report(spark: SparkSession, root: str, now=None, min_age_seconds: int = 3600,
+                       folder: str | None = None) -> DataFrame:
+    """Unreferenced cold-tier data files at least an hour old (default now: the latest listing time).
+
+    The files come from the listing ``cold_objects``, or from ``folder`` itself if given.
+    """
     src = Sources(spark, root)
+    files = src.cold_objects if folder is None else tiering.folder_files(src.spark, folder)
     if now is None:
-        now = src.cold_objects.agg(F.max("modified_at")).first()[0]
-    return tiering.orphan_files(src.cold_objects, src.cold_manifest, now, min_age_seconds)
+        now = files.agg(F.max("modified_at")).first()[0]
+    return tiering.orphan_files(files, src.cold_manifest, now, min_age_seconds)
 
 
 # ---------------------------------------------------------------- dimensions and expectations

@@ -243,6 +243,29 @@ class History:
         return joined.groupBy("run_date", "device_id", "metric_date").agg(
             F.sum("sleep_minutes").alias("sleep_minutes"))
 
+    @cached_property
+    def user_day_writes(self) -> DataFrame:
+        """The device-days behind every write of a user's day: ``device_id``, ``metric_date``, ``run_date``, ``user_id``."""
+        runs = F.sequence(F.col("first_batch"), F.date_add("metric_date", self.lookback_days))
+        candidates = (self.device_day_first_batch.select("device_id", "metric_date", F.explode(runs).alias("run_date"))
+                      .join(F.broadcast(self.passing_runs), "run_date"))
+        owners = self.catalog.select("run_date", "device_id", "user_id").distinct()
+        return candidates.join(owners, ["run_date", "device_id"])
+
+    def user_metrics_of(self, writes: DataFrame, group: list) -> DataFrame:
+        """User metrics of some of ``user_day_writes``, each with the values of silver as of its run."""
+        targets = writes.select("run_date", "device_id", "metric_date").distinct()
+        activity = self.stats_as_of(targets)
+        sleep = self.sleep_as_of(targets)
+        device_days = (writes.join(activity, ["run_date", "device_id", "metric_date"])
+                       .join(sleep, ["run_date", "device_id", "metric_date"], "left"))
+        return metrics.user_day_rollup(device_days, group)
+
+    @cached_property
+    def user_metrics_by_run(self) -> DataFrame:
+        """Daily user metrics as each passing run wrote them, with its ``run_date``; at most one row a run and user-day."""
+        return self.user_metrics_of(self.user_day_writes, ["user_id", "metric_date", "run_date"])
+
     @cached_property
     def user_metrics(self) -> DataFrame:
         """Gold daily user metrics as last written by the passing runs.
@@ -252,23 +275,10 @@ class History:
         each run's catalog. Per ``(user_id, metric_date)`` the last such run is
         the writer, and the values are those of silver as of that run.
         """
-        passing = F.broadcast(self.passing_runs)
-        first = self.device_day_first_batch
-        runs = F.sequence(F.col("first_batch"), F.date_add("metric_date", self.lookback_days))
-        candidates = (first.select("device_id", "metric_date", F.explode(runs).alias("run_date"))
-                      .join(passing, "run_date"))
-        owners = self.catalog.select("run_date", "device_id", "user_id").distinct()
-        candidates = candidates.join(owners, ["run_date", "device_id"])
         last = Window.partitionBy("user_id", "metric_date")
-        writers = (candidates.withColumn("_writer", F.max("run_date").over(last))
+        writers = (self.user_day_writes.withColumn("_writer", F.max("run_date").over(last))
                    .where(F.col("run_date") == F.col("_writer")).drop("_writer"))
-        targets = writers.select("run_date", "device_id", "metric_date").distinct()
-        activity = self.stats_as_of(targets)
-        sleep = self.sleep_as_of(targets)
-        device_days = (writers.join(activity, ["run_date", "device_id", "metric_date"])
-                       .join(sleep, ["run_date", "device_id", "metric_date"], "left"))
-        return metrics.user_day_rollup(device_days, ["user_id", "metric_date"]).select(
-            *metrics.USER_METRICS_COLUMNS)
+        return self.user_metrics_of(writers, ["user_id", "metric_date"]).select(*metrics.USER_METRICS_COLUMNS)
 
     @cached_property
     def device_health(self) -> DataFrame:

@@ -38,6 +38,9 @@ PAIRS = [
     (jobs.session_vitals, sql.SESSION_VITALS_SQL),
     (jobs.session_overlaps, sql.SESSION_OVERLAPS_SQL),
     (jobs.table_query_usage, sql.TABLE_QUERY_USAGE_SQL),
+    (jobs.resting_heart_rate, sql.RESTING_HEART_RATE_SQL),
+    (jobs.user_retention, sql.USER_RETENTION_SQL),
+    (jobs.metric_settling_time, sql.METRIC_SETTLING_SQL),
 ]
 
 

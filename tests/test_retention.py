@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import DEVICES_DDL, day, devices_df, reading, readings_df, session, sessions_df, users_df
-from pulsegrid.operators import quality, validate
+from pulsegrid.operators import quality, tiering, validate
 from pulsegrid.plans import jobs, pipeline, retention
 from pulsegrid.sources.tables import replace_table
 
@@ -85,3 +85,19 @@ def test_blocked_days_are_those_of_the_gate(spark):
     rows = (good + good[:1]  # 1 of 21 repeated: below the threshold
             + [reading("D", "2026-09-02 08:00:00", "2026-09-02")] * 2 + [reading(None, "2026-09-03 08:00:00", "2026-09-03")])
     assert sorted(r[0].day for r in quality.blocked_days(readings_df(spark, rows)).collect()) == [2, 3]
+
+
+def test_orphan_files_of_a_folder(spark, tmp_path):
+    """The files come from the folder itself, and paths compare without their scheme (the table is made up for the test)."""
+    folder = tmp_path / "cold"
+    for name in ("kept", "left"):
+        spark.range(5).coalesce(1).write.parquet(str(folder / "data" / f"day={name}"))
+    files = tiering.folder_files(spark, str(folder))
+    on_disk = {str(p): p.stat().st_size for p in folder.rglob("*.parquet") if not p.name.startswith((".", "_"))}
+    assert {r["path"].removeprefix("file:"): r["size_bytes"] for r in files.collect()} == on_disk
+    kept = [(f"file://{p}",) for p in on_disk if "kept" in p]
+    manifest = spark.createDataFrame(kept, "file_path string")
+    later = dt.datetime.now(dt.UTC) + dt.timedelta(hours=2)
+    orphans = tiering.orphan_files(files, manifest, later).collect()
+    assert [r["path"].removeprefix("file:") for r in orphans] == [p for p in on_disk if "left" in p]
+    assert tiering.orphan_files(files, manifest, later - dt.timedelta(hours=2)).isEmpty()
