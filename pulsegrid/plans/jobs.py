@@ -24,7 +24,7 @@ from pulsegrid.plans import archive, pipeline, retention
 from pulsegrid.plans.replay import History
 from pulsegrid.session import prepare, scratch_path
 from pulsegrid.sources.landing import (
-    SESSIONS_SCHEMA, latest_snapshot, new_columns, read_table, stage_readings, write_landing,
+    READINGS_SCHEMA, SESSIONS_SCHEMA, latest_snapshot, new_columns, read_table, stage_readings, write_landing,
 )
 from pulsegrid.streaming import ingest
 from pulsegrid.sources.tables import read_or_none, replace_table, replace_tables, staged, write_clustered
@@ -648,6 +648,18 @@ def stream_readings_to_silver(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/silver").select(*ingest.SILVER_STREAM_COLUMNS)
 
 
+def ingest_changing_files(spark: SparkSession, landing_dir: str, devices: DataFrame) -> DataFrame:
+    """Silver readings streamed from day folders whose files may gain, lose, reorder or widen columns, new columns last."""
+    work = scratch_path(prepare(spark), "stream-changing")
+    query = ingest.start_changing_ingest(spark, landing_dir, lambda: devices, f"{work}/silver", f"{work}/quarantine", f"{work}/events",
+                                         f"{work}/checkpoint")
+    query.awaitTermination()
+    silver = read_or_none(spark, f"{work}/silver")
+    if silver is None:
+        return spark.createDataFrame([], READINGS_SCHEMA)
+    return silver.select(*ingest.SILVER_STREAM_COLUMNS, *new_columns(silver))
+
+
 def stream_device_last_seen(spark: SparkSession, root: str) -> DataFrame:
     """Per-device latest valid reading from the streaming status query."""
     src = Sources(spark, root)
