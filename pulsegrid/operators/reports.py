@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import EXPECTED_READINGS_PER_DAY, LOOKBACK_DAYS, event_day, to_day
+from pulsegrid.operators.validate import bounded_broadcast, by_hour
 from pulsegrid.sources.landing import filter_days
 
 
@@ -393,36 +394,33 @@ def battery_drain_by_model(readings: DataFrame, sessions: DataFrame, devices: Da
     the device covering its later reading, else ``idle``. Reported per model
     and session type: pairs, median and mean drain per hour.
     """
-    w = Window.partitionBy("device_id", F.date_trunc("hour", "ts")).orderBy("ts")
-    readings = readings.select("device_id", "ts", "battery")
-    within = (readings.withColumn("prev_ts", F.lag("ts").over(w))
-              .withColumn("prev_battery", F.lag("battery").over(w)))
-    reading = F.struct("ts", "battery")
-    by_hour = (readings.groupBy("device_id", F.date_trunc("hour", "ts").alias("hour"))
-               .agg(F.min(reading).alias("first"), F.max(reading).alias("last"))
-               .withColumn("before", F.lag("last").over(Window.partitionBy("device_id").orderBy("hour"))))
-    across = by_hour.select("device_id", "first.ts", "first.battery", F.col("before.ts").alias("prev_ts"),
-                            F.col("before.battery").alias("prev_battery"))
-    bounds = readings.agg(F.to_date(F.min("ts")), F.to_date(F.max("ts"))).first()
-    pairs = (within.unionByName(across)
-             .where(F.col("prev_ts").isNotNull() & (F.col("battery") <= F.col("prev_battery"))))
-    hours = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / F.lit(3_600_000_000.0)
-    pairs = (pairs.where(hours > 0)
-             .withColumn("drain_per_hour", (F.col("prev_battery") - F.col("battery")) / hours)
-             .withColumn("day", event_day("ts")))
-    spans = (sessions.where(F.col("end_ts").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
-             .select("device_id", F.lower(F.trim("session_type")).alias("session_type"), "start_ts", "end_ts")
-             .withColumn("from_day", F.greatest(F.to_date("start_ts"), F.lit(bounds[0])))
-             .withColumn("to_day", F.least(F.to_date("end_ts"), F.lit(bounds[1])))
-             .where("from_day <= to_day").withColumn("day", F.explode(F.sequence("from_day", "to_day")))
-             .drop("from_day", "to_day"))
-    covered = (pairs.select("device_id", "ts", "day").join(spans, ["device_id", "day"])
-               .where((F.col("ts") > F.col("start_ts")) & (F.col("ts") <= F.col("end_ts")))
-               .groupBy("device_id", "ts").agg(F.min("session_type").alias("session_type")))
-    labelled = (pairs.join(covered, ["device_id", "ts"], "left")
-                .withColumn("session_type", F.coalesce("session_type", F.lit("idle"))))
-    models = devices.select("device_id", "model").distinct()
-    return labelled.join(models, "device_id").groupBy("model", "session_type").agg(
+    bounds = readings.agg(F.date_trunc("hour", F.min("ts")), F.max("ts")).first()
+    hour = ["device_id", "hour"]
+    within = Window.partitionBy(*hour).orderBy("ts")
+    dealt = (by_hour(readings.select("device_id", "ts", "battery"))
+             .withColumns({"prev_ts": F.lag("ts").over(within), "prev_battery": F.lag("battery").over(within),
+                           "next_ts": F.lead("ts").over(within)}))
+    earlier = Window.partitionBy("device_id").orderBy("ts")
+    across = (dealt.where("prev_ts IS NULL OR next_ts IS NULL").withColumn("is_first", F.col("prev_ts").isNull())
+              .withColumns({"prev_ts": F.lag("ts").over(earlier), "prev_battery": F.lag("battery").over(earlier)})
+              .where("is_first").drop("is_first"))
+    until = F.least("end_ts", F.lit(bounds[1]).cast("timestamp"))
+    since = F.greatest("start_ts", F.lit(bounds[0]).cast("timestamp"))
+    hours = F.sequence(F.date_trunc("hour", since), F.date_trunc("hour", until), F.expr("interval 1 hour"))
+    spans = (sessions.where("end_ts > start_ts").where(since <= until)
+             .select("device_id", F.lower(F.trim("session_type")).alias("session_type"), "start_ts", "end_ts",
+                     F.explode(hours).alias("hour"))
+             .groupBy(*hour).agg(F.collect_set(F.struct("session_type", "start_ts", "end_ts")).alias("spans")))
+    covering = F.filter("spans", lambda s: (s["start_ts"] < F.col("ts")) & (F.col("ts") <= s["end_ts"]))
+    elapsed = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / F.lit(3_600_000_000.0)
+
+    def labelled(pairs: DataFrame) -> DataFrame:
+        drained = pairs.where("prev_ts < ts AND battery <= prev_battery").join(spans, hour, "left")
+        return drained.select("device_id", F.coalesce(F.array_min(covering["session_type"]), F.lit("idle")).alias("session_type"),
+                              ((F.col("prev_battery") - F.col("battery")) / elapsed).alias("drain_per_hour"))
+
+    models = bounded_broadcast(devices.select("device_id", "model").distinct())
+    return labelled(dealt).unionByName(labelled(across)).join(models, "device_id").groupBy("model", "session_type").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.percentile_approx("drain_per_hour", 0.5, 10_000).alias("median_drain_per_hour"),
         F.avg("drain_per_hour").alias("avg_drain_per_hour"))
