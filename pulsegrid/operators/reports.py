@@ -311,14 +311,18 @@ def duplicate_readings_report(readings: DataFrame) -> DataFrame:
     """Reading keys sent more than once: copies, batches, whether values disagree, first and last batch.
 
     Disagreement is found with per-column min, max and non-NULL counts, all
-    partial aggregates, so no copy list is ever built.
+    partial aggregates, so no copy list is ever built. Only keys with copies are
+    aggregated, in the tasks that the readings were dealt to once.
     """
-    keyed = readings.where(F.col("device_id").isNotNull() & F.col("ts").isNotNull())
+    key = ["device_id", "hour", "ts"]
+    keyed = by_hour(readings.where(F.col("device_id").isNotNull() & F.col("ts").isNotNull())
+                    .select("device_id", "ts", "batch_date", *DUPLICATE_MEASURES))
+    keyed = keyed.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(*key))).where("copies > 1").drop("copies")
     aggs = [F.count(F.lit(1)).alias("copies"), F.count_distinct("batch_date").alias("batches"),
             F.min("batch_date").alias("first_batch"), F.max("batch_date").alias("last_batch")]
     for c in DUPLICATE_MEASURES:
         aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]
-    per_key = keyed.groupBy("device_id", "ts").agg(*aggs).where(F.col("copies") > 1)
+    per_key = keyed.groupBy(*key).agg(*aggs)
     differs = F.lit(False)
     for c in DUPLICATE_MEASURES:
         differs = differs | (F.col(f"_min_{c}") != F.col(f"_max_{c}")) | (

@@ -52,6 +52,13 @@ def test_readings_laid_out_by_day_equal_silver_and_are_dealt_out_once(history):
     assert len(shuffles(history.silver_by_day)) == 1
 
 
+def test_copies_are_found_with_one_shuffle(history):
+    report = reports.duplicate_readings_report(history.readings)
+    assert len(shuffles(report)) == 1
+    found = {(r["device_id"], r["ts"].hour): (r["copies"], r["batches"], r["conflicting"]) for r in report.collect()}
+    assert found == {("D1", 10): (3, 1, True), ("D1", 11): (2, 2, True), ("D2", 12): (2, 1, True)}
+
+
 def test_battery_drain_pairs_readings_across_hours_and_looks_up_sessions(spark):
     """Made-up levels: three pairs fall, one of them over two empty hours, and one rises."""
     levels = [("10:00", 90), ("10:30", 89), ("11:00", 87), ("14:00", 84), ("14:30", 95)]
