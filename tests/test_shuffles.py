@@ -52,6 +52,10 @@ def test_readings_laid_out_by_day_equal_silver_and_are_dealt_out_once(history):
     assert len(shuffles(history.silver_by_day)) == 1
 
 
+def test_silent_spans_need_no_deduplication(spark, small):
+    assert not [keys for keys in shuffles(jobs.device_silent_spans(spark, small)) if re.search(r"\bts\b", keys)]
+
+
 def test_copies_are_found_with_one_shuffle(history):
     report = reports.duplicate_readings_report(history.readings)
     assert len(shuffles(report)) == 1
