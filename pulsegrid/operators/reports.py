@@ -168,8 +168,8 @@ def firmware_rollout_health(readings: DataFrame, devices: DataFrame,
     Each day uses that day's device snapshot (devices activated by then), over
     the days from the first to the last event day of silver.
     """
-    counts = readings.groupBy("device_id", event_day("ts").alias("metric_date")).agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = staged(readings.groupBy("device_id", event_day("ts").alias("metric_date")).agg(
+        F.count(F.lit(1)).alias("n")), "device-day-counts")
     bounds = counts.agg(F.min("metric_date"), F.max("metric_date")).first()
     grid = (devices.where(F.col("activated_on") <= F.col("snapshot_date"))
             .select("device_id", "firmware", F.col("snapshot_date").alias("metric_date")).distinct())
