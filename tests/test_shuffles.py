@@ -63,6 +63,16 @@ def test_copies_are_found_with_one_shuffle(history):
     assert found == {("D1", 10): (3, 1, True), ("D1", 11): (2, 2, True), ("D2", 12): (2, 1, True)}
 
 
+def test_silenced_devices_do_not_move_the_readings(spark, small):
+    readings = stage_readings(jobs.Sources(spark, small).readings)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert shuffles(faults.drop_entity_spans(readings, rate=0.1)) == []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_battery_drain_pairs_readings_across_hours_and_looks_up_sessions(spark):
     """Made-up levels: three pairs fall, one of them over two empty hours, and one rises."""
     levels = [("10:00", 90), ("10:30", 89), ("11:00", 87), ("14:00", 84), ("14:30", 95)]
