@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.columns import EXPECTED_READINGS_PER_DAY, LOOKBACK_DAYS, event_day, to_day
 from pulsegrid.operators.validate import bounded_broadcast, by_hour
 from pulsegrid.sources.landing import filter_days
+from pulsegrid.sources.tables import staged
 
 
 def _scalar(df: DataFrame, expr):
@@ -390,13 +391,15 @@ def battery_drain_by_model(readings: DataFrame, sessions: DataFrame, devices: Da
 
     Consecutive readings of a device are paired however far apart they are. Within
     an hour ``lag`` pairs them; the first reading of an hour is paired with the last
-    one of the device's previous hour that has any, over one row for each hour, so
-    a device sending a large share of all readings is spread over many tasks. A
+    one of the device's previous hour that has any, over these two rows of each hour,
+    so a device sending a large share of all readings is spread over many tasks. A
     pair whose battery did not rise yields a drain rate in points per hour; a rise
     is a charge and is skipped.
     Each pair is labelled with the type (trimmed, lower case) of a session of
-    the device covering its later reading, else ``idle``. Reported per model
-    and session type: pairs, median and mean drain per hour.
+    the device covering its later reading, else ``idle``. Sessions are looked up by
+    hour, where the readings are already. Reported per model and session type:
+    pairs, median and mean drain per hour. ``readings`` are read several times, so
+    give a stored table.
     """
     bounds = readings.agg(F.date_trunc("hour", F.min("ts")), F.max("ts")).first()
     hour = ["device_id", "hour"]
