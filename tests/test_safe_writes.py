@@ -73,3 +73,27 @@ def test_every_table_is_priced_under_every_class(spark):
                                    "storage_class string, usd_per_gib_month double, retrieval_usd_per_gib double")
     got = cost.storage_price_scenarios(inventory, prices, dt.date(2026, 9, 1), growth=2.0)
     assert sorted((r["storage_class"], r["gib"], r["monthly_usd"]) for r in got.collect()) == [("A_LOGICAL", 4.0, 2.0), ("A_PHYSICAL", 2.0, 6.0)]
+
+
+def test_days_new_to_the_cold_tier_are_copied_without_dealing_out_their_rows(spark, tmp_path, monkeypatch):
+    """Made-up readings of three days; a second run after one of them came back to hot replaces its rows by key."""
+    hot, cold = str(tmp_path / "hot"), str(tmp_path / "cold")
+    rows = spark.range(3000).select(F.format_string("D%04d", F.expr("id div 3")).alias("device_id"),
+                                    F.expr("timestamp'2026-01-01' + make_interval(0,0,0,int(id % 3))").alias("ts"),
+                                    *[F.lit(1).cast("long").alias(c) for c in ("heart_rate", "steps", "spo2", "battery")],
+                                    F.lit(1.0).alias("skin_temp"), F.lit(dt.date(2026, 1, 30)).alias("batch_date"))
+    rows = rows.withColumn("event_date", F.to_date("ts"))
+    replace_table(rows, hot, "event_date")
+    days = [dt.date(2026, 1, day) for day in (1, 2, 3)]
+    with monkeypatch.context() as patch:
+        patch.setattr(archive, "write_clustered", lambda *args: pytest.fail("rows of new days are dealt out"))
+        archive.archive_days(spark, read_or_none(spark, hot), cold, days, dt.datetime(2026, 6, 1))
+    assert archive.verify_archive(spark, read_or_none(spark, hot), cold, days) == days
+    replace_table(rows.where("event_date = '2026-01-02' and device_id < 'D0500'").withColumn("steps", F.lit(7).cast("long")), hot, "event_date")
+    archive.archive_days(spark, read_or_none(spark, hot), cold, days[1:2], dt.datetime(2026, 6, 2))
+    stored = spark.read.parquet(cold)
+    assert stored.count() == 3000 and stored.select("device_id", "ts").distinct().count() == 3000
+    assert stored.where("steps = 7").count() == 500
+    replace_table(rows.where("event_date = '2026-01-03'").withColumn("device_id", F.concat("device_id", F.lit("x"))), hot, "event_date")
+    with pytest.raises(archive.ArchiveVerificationError):
+        archive.verify_archive(spark, read_or_none(spark, hot), cold, days[2:])
