@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import devices_df, reading, readings_df, session, sessions_df
-from pulsegrid.operators import faults, reports
+from pulsegrid.operators import faults, quality, reports
 from pulsegrid.plans import jobs
 from pulsegrid.plans.replay import History
 from pulsegrid.sources.landing import stage_readings
@@ -84,3 +84,19 @@ def test_battery_drain_pairs_readings_across_hours_and_looks_up_sessions(spark):
     assert {(r["session_type"], r["pairs"], r["avg_drain_per_hour"]) for r in found.collect()} == {
         ("sleep", 1, 2.0), ("workout", 1, 4.0), ("idle", 1, 1.0)}
     assert len([keys for keys in shuffles(found) if keys.startswith("device_id, ts")]) == 0
+
+
+def test_stored_history_counts_keys_as_it_finds_their_versions(history):
+    stored = History(history.landing_readings, history.landing_sessions, history.devices).materialize()
+    columns = [c for c in history.versions.columns if c != "valid_to"] + ["valid_to"]
+    assert sorted(map(str, stored.versions.select(*columns).collect())) == sorted(map(str, history.versions.select(*columns).collect()))
+    assert sorted(stored.batch_counts.collect()) == sorted(history.batch_counts.collect())
+    assert stored.passing_runs.collect() == history.passing_runs.collect()
+    assert not [keys for keys in shuffles(stored.quality) if re.search(r"\bts\b", keys)]
+
+
+def test_keys_are_dealt_out_before_they_are_counted(history):
+    """A task that counts keys of the rows it reads would hold nearly all of them."""
+    for counts in (history.batch_counts, quality.blocked_days(history.readings)):
+        assert [keys for keys in shuffles(counts) if keys.startswith("device_id, hour")]
+        assert not [keys for keys in shuffles(counts) if re.search(r"\bts\b", keys)]
