@@ -85,6 +85,36 @@ def test_near_copies_among_form_letters_are_found(spark):
     assert got == {i: i - i % 2 for i, _ in rows}
 
 
+def test_a_large_group_of_edited_copies_is_settled_in_a_few_rounds(spark, monkeypatch):
+    meetings, rounds = near_dedup._meetings, []
+
+    def count(*args):
+        rounds.append(args)
+        assert len(rounds) <= 3
+        return meetings(*args)
+
+    monkeypatch.setattr(near_dedup, "_meetings", count)
+    monkeypatch.setattr(near_dedup, "FEW", 16)
+    rnd = random.Random(12)
+    words = _text(rnd, 120).split()
+    rows = [(0, " ".join(words))]
+    for i in range(1, 301):  # up to two edits leave a copy similar to the text, and most copies with more are alone
+        copy = list(words)
+        for at in rnd.sample(range(120), rnd.randint(1, 5)):
+            copy[at] = f"new{rnd.randint(0, 10**9)}"
+        rows.append((i, " ".join(copy)))
+    sets = [_shingles(text) for _, text in rows]
+    group = list(range(len(rows)))
+    for b in range(len(rows)):
+        for a in range(b):
+            if group[a] != group[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if v == old else v for v in group]
+    assert len(set(group)) > 50
+    got = {r["doc_id"]: r["group_id"] for r in near_dedup.near_groups(_docs(spark, rows)).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_alignment_minds_the_order_of_passages():
     a = np.arange(1, 400)
     assert near_dedup.aligned_similarity(a, a) == 1
