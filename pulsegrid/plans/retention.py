@@ -95,12 +95,11 @@ def erase_users(spark: SparkSession, landing: Landing, lake: Lakehouse, user_ids
                       .select(F.lit(name).alias("table_name"), "rows_before", "rows_erased"))
     report = staged(reduce(DataFrame.unionByName, counts), "erased")
 
-    stored = {"silver_readings": (mark_reading, ["device_id", "ts"]), "cold_readings": (mark_reading, ["device_id", "ts"]),
-              "silver_readings_quarantine": (mark_reading, ["quarantine_reason"]), "silver_sessions": (mark_session, ["device_id"]),
-              "device_day_summary": (partial(mark_worn, day=F.col("metric_date")), ["device_id"]),
-              "gold_daily_user_metrics": (mark_user, ["user_id"]), "gold_device_health": (mark_user, ["device_id"])}
-    for name, (mark, cluster_by) in stored.items():
-        remove_rows(spark, lake.path(name), Lakehouse.TABLES[name], mark, cluster_by)
+    stored = {"silver_readings": mark_reading, "cold_readings": mark_reading, "silver_readings_quarantine": mark_reading,
+              "silver_sessions": mark_session, "device_day_summary": partial(mark_worn, day=F.col("metric_date")),
+              "gold_daily_user_metrics": mark_user, "gold_device_health": mark_user}
+    for name, mark in stored.items():
+        remove_rows(spark, lake.path(name), Lakehouse.TABLES[name], mark)
     for name, mark in (("silver_users", mark_user), ("silver_devices", mark_user),
                        ("staged_readings", mark_reading), ("classified_batch", mark_reading)):
         table = lake.read(name)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from builders import reading, readings_df
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import cost, reports
 from pulsegrid.plans import archive
+from pulsegrid.sources import tables
 from pulsegrid.sources.tables import merge_upsert, read_or_none, replace_table
 
 
@@ -97,3 +99,16 @@ def test_days_new_to_the_cold_tier_are_copied_without_dealing_out_their_rows(spa
     replace_table(rows.where("event_date = '2026-01-03'").withColumn("device_id", F.concat("device_id", F.lit("x"))), hot, "event_date")
     with pytest.raises(archive.ArchiveVerificationError):
         archive.verify_archive(spark, read_or_none(spark, hot), cold, days[2:])
+
+
+def test_rows_are_removed_without_dealing_out_the_others(spark, tmp_path, monkeypatch):
+    """Readings are made up for the test: one day loses a row, one loses all, one is left alone."""
+    path = str(tmp_path / "readings")
+    rows = readings_df(spark, [reading(device, f"2026-07-0{day} 08:00:00", f"2026-07-0{day}") for device, day in
+                               (("D1", 1), ("D2", 1), ("D1", 2), ("D3", 3))]).withColumn("event_date", F.to_date("ts"))
+    tables.write_clustered(rows, path, "event_date", ["device_id", "ts"])
+    monkeypatch.setattr(tables, "write_clustered", lambda *args: pytest.fail("rows that stay are dealt out"))
+    touched = tables.remove_rows(spark, path, "event_date", lambda table: table.withColumn("_doomed", F.col("device_id") == "D1"))
+    assert sorted(str(day) for day in touched) == ["2026-07-01", "2026-07-02"]
+    left = spark.read.parquet(path).select("device_id", F.dayofmonth("event_date")).collect()
+    assert sorted(map(tuple, left)) == [("D2", 1), ("D3", 3)]

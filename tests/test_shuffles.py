@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import devices_df, reading, readings_df, session, sessions_df
-from pulsegrid.operators import faults, quality, reports
+from pulsegrid.operators import faults, quality, reports, validate
 from pulsegrid.plans import jobs
 from pulsegrid.plans.replay import History
 from pulsegrid.sources.landing import stage_readings
@@ -100,3 +100,9 @@ def test_keys_are_dealt_out_before_they_are_counted(history):
     for counts in (history.batch_counts, quality.blocked_days(history.readings)):
         assert [keys for keys in shuffles(counts) if keys.startswith("device_id, hour")]
         assert not [keys for keys in shuffles(counts) if re.search(r"\bts\b", keys)]
+
+
+def test_versions_and_counts_need_one_sort(history):
+    """Each further sort would hold all rows of a task once more."""
+    plan = validate.counted_versions(history.classified)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == 1
